@@ -208,3 +208,13 @@ def cpi_obs_quarantine_job(spark: SparkSession, tables_dir: str, store: TableSto
         checked.filter(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS),
         "cpi_obs_quarantine", "CPI lines that cannot become clean index values, with every reason",
     )
+
+
+def cpi_obs_merge_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge every landed CPI release into a current-values table."""
+    from larder.session import work_dir
+    from larder.streaming.merge import ReleaseMerge
+
+    merge = ReleaseMerge(spark, folder or work_dir(spark, "cpi_obs_merge"), OBSERVATION_KEY)
+    merge.run(cpi_lines(spark, tables_dir))
+    return merge.current()

@@ -418,3 +418,14 @@ def retail_obs_quarantine_job(spark: SparkSession, tables_dir: str, store: Table
         checked.filter(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS),
         "retail_obs_quarantine", "Retail lines that cannot become clean observations, with every reason",
     )
+
+
+def retail_obs_merge_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge every landed release into a current-values table, resuming from
+    the progress kept in ``folder`` when given."""
+    from larder.session import work_dir
+    from larder.streaming.merge import ReleaseMerge
+
+    merge = ReleaseMerge(spark, folder or work_dir(spark, "retail_obs_merge"), OBSERVATION_KEY)
+    merge.run(retail_lines(spark, tables_dir))
+    return merge.current()
