@@ -154,7 +154,7 @@ def scrape_manifest(records: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def collect_notices(listing_pages: DataFrame, notice_pages: DataFrame, landing: str, store_dir: str,
-                    previous: DataFrame | None = None) -> DataFrame:
+                    previous: DataFrame | None = None, page_size: int = PAGE_SIZE, max_pages: int = MAX_PAGES) -> DataFrame:
     """Crawl, land one JSON file per slug in ``landing`` and write the run
     manifest beside it; returns the landed records.
 
@@ -164,7 +164,7 @@ def collect_notices(listing_pages: DataFrame, notice_pages: DataFrame, landing:
     Parquet in ``store_dir`` before landing, so tasks that write files never
     recompute the crawl."""
     spark = listing_pages.sparkSession
-    links, sites = listing_cutoff(listing_pages, listing_links(listing_pages))
+    links, sites = listing_cutoff(listing_pages, listing_links(listing_pages), page_size, max_pages)
     if previous is not None:
         done = previous.filter(F.col("error").isNull()).select("url", "title", "full_text", "publication_date").dropDuplicates(["url"])
         todo_pages = notice_pages.join(done.select("url"), "url", "left_anti")
