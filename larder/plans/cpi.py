@@ -6,13 +6,14 @@ holds at most one row per quarter and requested code combination."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.codes import CPI_INDEXES, STATE_NAMES, STATES
 from larder.functions.codes import decode
-from larder.functions.numbers import exact, pct_change, round2, to_measure
+from larder.functions.numbers import exact, round2, to_measure
 from larder.functions.periods import is_valid_quarter, quarter_number
+from larder.operators.windows import calendar_change, period_change
 from larder.plans.observations import current_lines, merged_values, restatements, slice_series, with_reasons
 from larder.sources.observations import CPI_COLUMNS, read_landed_lines
 from larder.sources.tables import TableStore
@@ -60,32 +61,25 @@ def food_price_index(bronze: DataFrame, states: dict = STATES, indexes: dict = C
     )
 
 
+SERIES = ["state", "index_category"]
+
+
 def food_inflation_yoy(index: DataFrame) -> DataFrame:
     """Change against four rows earlier per (state, index_category), ordered
     by quarter text then value, nulls first. Rows, not quarters, count."""
-    w = Window.partitionBy("state", "index_category").orderBy(
-        F.col("quarter").asc_nulls_first(), F.col("cpi_index").asc_nulls_first()
-    )
-    value = F.col("cpi_index")
-    return index.select("*", pct_change(value, F.lag(value, 4).over(w)).alias("yoy_change_pct"))
-
-
-def _calendar_change(index: DataFrame, quarters_back: int, name: str) -> DataFrame:
-    q = quarter_number(F.col("quarter"))
-    w = Window.partitionBy("state", "index_category").orderBy(q).rangeBetween(-quarters_back, -quarters_back)
     value = F.col("cpi_index")
-    prev = F.when(F.count(F.lit(1)).over(w) == 1, F.max(value).over(w))
-    return index.select("*", F.when(is_valid_quarter(F.col("quarter")), pct_change(value, prev)).alias(name))
+    return index.select("*", period_change(value, SERIES, [F.col("quarter"), value], 4).alias("yoy_change_pct"))
 
 
 def food_inflation_calendar(index: DataFrame) -> DataFrame:
     """Change against the same quarter one year earlier, by calendar."""
-    return _calendar_change(index, 4, "yoy_pct")
+    return index.select("*", calendar_change(F.col("cpi_index"), SERIES, quarter_number(F.col("quarter")), 4).alias("yoy_pct"))
 
 
 def cpi_quarter_change(index: DataFrame) -> DataFrame:
     """Change against the preceding calendar quarter, valid quarters only."""
-    return _calendar_change(index, 1, "qoq_pct").filter(is_valid_quarter(F.col("quarter")))
+    change = calendar_change(F.col("cpi_index"), SERIES, quarter_number(F.col("quarter")), 1)
+    return index.select("*", change.alias("qoq_pct")).filter(is_valid_quarter(F.col("quarter")))
 
 
 def inflation_state_spread(inflation: DataFrame, states: list[str] = STATE_NAMES) -> DataFrame:

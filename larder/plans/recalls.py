@@ -15,7 +15,7 @@ from larder.functions.text import (
     title_product,
 )
 from larder.sources.raw import raw_table
-from larder.sources.records import RECORD_FIELDS, is_record_name, parse_record, records_from_files
+from larder.sources.records import RECORD_FIELDS, parse_record, records_from_files
 from larder.sources.tables import TableStore
 
 BRONZE_RULES = {

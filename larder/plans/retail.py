@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from larder.codes import INDUSTRIES, STATE_NAMES, STATES
 from larder.functions.codes import decode
-from larder.functions.numbers import exact, exact_sum, pct_change, ratio_pct, round2, to_measure
+from larder.functions.numbers import exact, exact_sum, ratio_pct, round2, to_measure
 from larder.functions.periods import is_valid_month, month_number, parse_month, utc_instant, utc_wall_clock
+from larder.operators.windows import calendar_change, calendar_mean, period_change, rolling_mean
 from larder.plans.observations import (
     current_lines,
     merged_values,
@@ -23,7 +24,6 @@ from larder.plans.observations import (
     with_reasons,
 )
 from larder.sources.observations import RETAIL_COLUMNS, read_landed_lines
-from larder.sources.raw import raw_table
 from larder.sources.tables import TableStore
 
 # The standard request: current-price turnover (M1), headline industries,
@@ -76,8 +76,7 @@ def retail_turnover(bronze: DataFrame, states: dict = STATES, industries: dict =
     )
 
 
-def series_window(*order):
-    return Window.partitionBy("state", "industry").orderBy(*order)
+SERIES = ["state", "industry"]
 
 
 def retail_summary(turnover: DataFrame) -> DataFrame:
@@ -85,33 +84,26 @@ def retail_summary(turnover: DataFrame) -> DataFrame:
 
     Rows, not months, are counted, within each (state, industry) ordered by
     month then value, nulls first. All three share one sort and window."""
-    w = series_window(F.col("month").asc_nulls_first(), F.col("turnover_millions").asc_nulls_first())
+    order = [F.col("month"), F.col("turnover_millions")]
     value = F.col("turnover_millions")
     return turnover.select(
         "*",
-        round2(F.avg(exact(value)).over(w.rowsBetween(-2, 0))).alias("turnover_3m_avg"),
-        round2(F.avg(exact(value)).over(w.rowsBetween(-11, 0))).alias("turnover_12m_avg"),
-        pct_change(value, F.lag(value, 12).over(w)).alias("yoy_growth_pct"),
+        rolling_mean(value, SERIES, order, 3).alias("turnover_3m_avg"),
+        rolling_mean(value, SERIES, order, 12).alias("turnover_12m_avg"),
+        period_change(value, SERIES, order, 12).alias("yoy_growth_pct"),
     )
 
 
 def retail_summary_calendar(turnover: DataFrame) -> DataFrame:
     """Rolling 3- and 12-month means and growth against exactly 12 calendar
-    months earlier, so a missing month never shifts the comparison.
-
-    Range frames over a month number replace a self-join; growth needs
-    exactly one row 12 months back."""
+    months earlier, so a missing month never shifts the comparison."""
     n = month_number(F.col("month"))
-    w = series_window(n)
     value = F.col("turnover_millions")
-    back12 = w.rangeBetween(-12, -12)
-    prev = F.when(F.count(F.lit(1)).over(back12) == 1, F.max(value).over(back12))
-    has_month = F.col("month").isNotNull()
     return turnover.select(
         "*",
-        F.when(has_month, round2(F.avg(exact(value)).over(w.rangeBetween(-2, 0)))).alias("avg_3m"),
-        F.when(has_month, round2(F.avg(exact(value)).over(w.rangeBetween(-11, 0)))).alias("avg_12m"),
-        F.when(has_month, pct_change(value, prev)).alias("yoy_pct"),
+        calendar_mean(value, SERIES, n, 3).alias("avg_3m"),
+        calendar_mean(value, SERIES, n, 12).alias("avg_12m"),
+        calendar_change(value, SERIES, n, 12).alias("yoy_pct"),
     )
 
 

@@ -10,8 +10,6 @@ from larder.plans.sql_text import (
     measure_sql,
     month_sql,
     pct_change_sql,
-    round2_diff_sql,
-    scaled_sql,
     valid_month_sql,
 )
 

@@ -42,6 +42,8 @@ def read_sdmx_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(text_schema(columns))
         .csv(path)
     )

@@ -79,8 +79,7 @@ class TableStore:
         return self.spark.read.table(self.name(table))
 
     def comment(self, table: str) -> str | None:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)} ('comment')").collect()
-        return rows[0]["value"] if rows else None
+        return self.spark.catalog.getTable(self.name(table)).description
 
     def quality_report(self) -> DataFrame:
         """Passed and failed counts of every rule checked by ``save`` so far."""
