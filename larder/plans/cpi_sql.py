@@ -19,7 +19,6 @@ FOOD_INFLATION_YOY_SQL = f"""
 WITH {CPI_BRONZE_CTE}, {FOOD_PRICE_INDEX_CTE}, {FOOD_INFLATION_CTE}
 SELECT state, index_category, quarter, cpi_index, yoy_change_pct FROM food_inflation_yoy"""
 
-
 def _calendar(back: int, name: str, only_valid: bool) -> str:
     where = f"WHERE {valid_quarter_sql('quarter')}" if only_valid else ""
     return f"""
@@ -37,7 +36,6 @@ SELECT state, index_category, quarter, cpi_index,
        CASE WHEN {valid_quarter_sql('quarter')} THEN {pct_change_sql('cpi_index', 'prev')} END AS {name}
 FROM prevs {where}"""
 
-
 FOOD_INFLATION_CALENDAR_SQL = _calendar(4, "yoy_pct", False)
 CPI_QUARTER_CHANGE_SQL = _calendar(1, "qoq_pct", True)
 

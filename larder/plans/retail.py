@@ -331,7 +331,10 @@ def turnover_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retail_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store the bronze retail table with a comment, counting its rules."""
     store = store or TableStore.for_job(spark, "retail_bronze_ingest")
-    return store.save(retail_bronze(retail_lines(spark, tables_dir)), "abs_retail_trade_bronze", BRONZE_COMMENT, BRONZE_RULES)
+    return store.save(
+        retail_bronze(retail_lines(spark, tables_dir)), "abs_retail_trade_bronze", BRONZE_COMMENT, BRONZE_RULES,
+        dataset="retail_bronze_ingest",
+    )
 
 
 def retail_turnover_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:

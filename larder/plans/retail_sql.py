@@ -2,6 +2,8 @@
 tables registered as views under their names."""
 
 from larder.plans.sql_text import (
+    CPI_BRONZE_CTE,
+    FOOD_PRICE_INDEX_CTE,
     RETAIL_BRONZE_CTE,
     RETAIL_TURNOVER_CTE,
     STATE_NAMES_SQL,
@@ -187,3 +189,22 @@ pair AS (
   FROM usable GROUP BY ALL)
 SELECT *, CASE WHEN adjusted <> 0 THEN original / adjusted END AS factor FROM pair
 WHERE original IS NOT NULL AND adjusted IS NOT NULL"""
+
+REAL_FOOD_RETAIL_GROWTH_SQL = f"""
+WITH {RETAIL_BRONZE_CTE}, {RETAIL_TURNOVER_CTE}, {CPI_BRONZE_CTE}, {FOOD_PRICE_INDEX_CTE},
+quarterly AS (
+  SELECT state, year, quarter, CAST(SUM(CAST(turnover_millions AS DECIMAL(24,6))) AS DOUBLE) AS total_millions,
+         COUNT(DISTINCT CASE WHEN turnover_millions IS NOT NULL THEN month END) AS months
+  FROM retail_turnover
+  WHERE state IS NOT NULL AND industry = 'Food retailing' AND month IS NOT NULL GROUP BY ALL),
+cpi AS (
+  SELECT state, quarter, COUNT(*) AS n, MAX(cpi_index) AS cpi_index FROM food_price_index
+  WHERE index_category = 'Food and non-alcoholic beverages' GROUP BY ALL),
+joined AS (
+  SELECT q.state, printf('%04d-Q%d', q.year, q.quarter) AS quarter, q.total_millions, c.cpi_index,
+         q.total_millions / c.cpi_index * 100 AS real_total, q.year * 4 + q.quarter - 1 AS qn
+  FROM quarterly q JOIN cpi c ON c.state = q.state AND c.quarter = printf('%04d-Q%d', q.year, q.quarter)
+  WHERE q.months = 3 AND c.n = 1 AND c.cpi_index > 0)
+SELECT a.state, a.quarter, a.total_millions, a.cpi_index, a.real_total,
+       {pct_change_sql('a.real_total', 'b.real_total')} AS real_yoy_pct
+FROM joined a LEFT JOIN joined b ON a.state = b.state AND b.qn = a.qn - 4"""

@@ -47,10 +47,12 @@ class TableStore:
         comment: str,
         rules: dict[str, str] | None = None,
         partition_by: list[str] | None = None,
+        dataset: str | None = None,
     ) -> DataFrame:
         """Overwrite ``table`` with ``df``, attach ``comment`` and count each
         named rule (a SQL predicate) as passed or failed; a null predicate
-        counts as failed and no row is dropped. Returns the stored table."""
+        counts as failed and no row is dropped; counts are reported under
+        ``dataset`` (the table name by default). Returns the stored table."""
         rules = rules or {}
         observation = None
         if rules:
@@ -72,7 +74,7 @@ class TableStore:
             rows = int(metrics["__rows"])
             for rule in rules:
                 passed = int(metrics[rule])
-                self.rule_counts.append((table, rule, passed, rows - passed))
+                self.rule_counts.append((dataset or table, rule, passed, rows - passed))
         return self.load(table)
 
     def load(self, table: str) -> DataFrame:

@@ -62,27 +62,28 @@ class ReleaseMerge:
         )
 
     def _apply(self, lines: DataFrame, batch_id: str) -> None:
-        incoming = self._condense(lines).withColumn("year", F.substring("TIME_PERIOD", 1, 4))
-        incoming.write.mode("overwrite").parquet(f"{self.staging_root}/{batch_id}/incoming")
-        incoming = self.spark.read.parquet(f"{self.staging_root}/{batch_id}/incoming")
-        parts = incoming
-        if self._exists(self.current_path):
-            years = [r.year for r in incoming.select("year").distinct().collect()]
-            stored = self.spark.read.parquet(self.current_path).filter(F.col("year").isin(years))
-            parts = stored.select(
-                *self.keys, F.struct("landed_at", "OBS_VALUE", *self.carry).alias("best"), "seen", "year"
-            ).unionByName(incoming)
-        merged = parts.groupBy(*self.keys, "year").agg(
-            F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")
-        ).select(*self.keys, "best.OBS_VALUE", *[f"best.{c}" for c in self.carry], "best.landed_at", "seen", "year")
-        staged = f"{self.staging_root}/{batch_id}/merged"
-        merged.write.mode("overwrite").parquet(staged)
+        incoming = self._condense(lines).withColumn("year", F.substring("TIME_PERIOD", 1, 4)).persist()
+        try:
+            parts = incoming
+            if self._exists(self.current_path):
+                years = [r.year for r in incoming.select("year").distinct().collect()]
+                stored = self.spark.read.parquet(self.current_path).filter(F.col("year").isin(years))
+                parts = stored.select(
+                    *self.keys, F.struct("landed_at", "OBS_VALUE", *self.carry).alias("best"), "seen", "year"
+                ).unionByName(incoming)
+            merged = parts.groupBy(*self.keys, "year").agg(
+                F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")
+            ).select(*self.keys, "best.OBS_VALUE", *[f"best.{c}" for c in self.carry], "best.landed_at", "seen", "year")
+            staged = f"{self.staging_root}/{batch_id}"
+            merged.write.mode("overwrite").parquet(staged)
+        finally:
+            incoming.unpersist()
         (
             self.spark.read.parquet(staged).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(self.current_path)
         )
 
-    def run(self, lines: DataFrame, releases_per_batch: int = 24, max_batches: int | None = None) -> int:
+    def run(self, lines: DataFrame, releases_per_batch: int = 60, max_batches: int | None = None) -> int:
         """Apply the releases not yet merged, oldest first; stop after
         ``max_batches`` batches when given. Returns the batches applied."""
         order = lines.groupBy("source_file").agg(F.min("landed_at").alias("first_landed"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from larder.plans import audits, cpi, cpi_sql, downloads, recalls, recalls_sql, reports, retail, retail_sql
+from larder.plans import audits, cpi, deflated, cpi_sql, downloads, recalls, recalls_sql, reports, retail, retail_sql
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import SCALES, duck_for, tables_dir
 
@@ -42,6 +42,7 @@ CASES = {
     ),
     "retail_merged": (lambda s, d: retail.retail_merged(retail.retail_lines(s, d)), retail_sql.RETAIL_OBS_MERGE_SQL),
     "seasonal_factors": (retail.seasonal_factors_job, retail_sql.SEASONAL_FACTORS_SQL),
+    "real_food_retail_growth": (deflated.real_food_retail_growth_job, retail_sql.REAL_FOOD_RETAIL_GROWTH_SQL),
     "cpi_bronze": (_bronze_cpi, cpi_sql.CPI_BRONZE_SQL),
     "food_price_index": (cpi.index_from_tables, cpi_sql.FOOD_PRICE_INDEX_SQL),
     "food_inflation_yoy": (lambda s, d: cpi.food_inflation_yoy(cpi.index_from_tables(s, d)), cpi_sql.FOOD_INFLATION_YOY_SQL),
