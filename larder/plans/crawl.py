@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import is_landable_slug, resolve_href, url_slug
 from larder.operators.fetch import fetch_from_responses
 from larder.operators.html import html_detail, html_links
-from larder.session import work_dir
+from larder.session import checkpoint_root, work_dir
 from larder.sources.landing import manifest_folder, write_files, write_manifest
 from larder.sources.raw import raw_table
 from larder.sources.records import read_record_files, records_from_files
@@ -108,8 +108,10 @@ def crawl_records(cutoff_links: DataFrame, notice_pages: DataFrame) -> DataFrame
     answered from the fetched notice pages. A failed fetch gives empty text,
     no date, ``failed`` and an error text."""
     details = notice_detail_extract(notice_pages)
-    responses = notice_pages.select("url", "status", "html")
-    fetched = fetch_from_responses(cutoff_links, responses, body="html").drop("content")
+    # Only the status and whether a page arrived cross the join; the page
+    # itself is parsed where it is read and only its text is joined.
+    responses = notice_pages.select("url", "status", F.when(F.col("html").isNotNull(), F.lit(b"")).alias("arrived"))
+    fetched = fetch_from_responses(cutoff_links, responses, body="arrived").drop("content")
     joined = fetched.join(details, "url", "left")
     failed = F.col("error").isNotNull()
     return joined.select(
@@ -164,7 +166,10 @@ def collect_notices(listing_pages: DataFrame, notice_pages: DataFrame, landing:
     Parquet in ``store_dir`` before landing, so tasks that write files never
     recompute the crawl."""
     spark = listing_pages.sparkSession
-    links, sites = listing_cutoff(listing_pages, listing_links(listing_pages), page_size, max_pages)
+    checkpoint_root(spark)
+    # Parsed once: the links feed both the page counts and the kept rows.
+    parsed = listing_links(listing_pages).checkpoint()
+    links, sites = listing_cutoff(listing_pages, parsed, page_size, max_pages)
     if previous is not None:
         done = previous.filter(F.col("error").isNull()).select("url", "title", "full_text", "publication_date").dropDuplicates(["url"])
         todo_pages = notice_pages.join(done.select("url"), "url", "left_anti")
@@ -237,8 +242,11 @@ def notice_pages_table(spark, tables_dir):
 
 
 def cutoff_from_tables(spark, tables_dir):
+    """Kept links and site outcomes; pages are parsed once, the links
+    checkpointed to the session's checkpoint folder."""
+    checkpoint_root(spark)
     pages = listing_pages_table(spark, tables_dir)
-    return listing_cutoff(pages, listing_links(pages))
+    return listing_cutoff(pages, listing_links(pages).checkpoint())
 
 
 def listing_links_job(spark, tables_dir):
