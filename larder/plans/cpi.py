@@ -165,16 +165,24 @@ def cpi_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableStor
     )
 
 
+def save_index(store: TableStore, bronze: DataFrame) -> DataFrame:
+    return store.save(food_price_index(bronze), "food_price_index", INDEX_COMMENT, INDEX_RULES)
+
+
+def save_inflation(store: TableStore, index: DataFrame) -> DataFrame:
+    return store.save(food_inflation_yoy(index), "food_inflation_yoy", INFLATION_COMMENT)
+
+
 def food_price_index_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the silver index table, counting its rules."""
     store = store or TableStore.for_job(spark, "food_price_index")
-    bronze = cpi_bronze_ingest_job(spark, tables_dir, store)
-    return store.save(food_price_index(bronze), "food_price_index", INDEX_COMMENT, INDEX_RULES)
+    return save_index(store, cpi_bronze(cpi_lines(spark, tables_dir)))
 
 
 def food_inflation_yoy_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Refresh the stored gold inflation table."""
     store = store or TableStore.for_job(spark, "food_inflation_yoy")
-    index = food_price_index_job(spark, tables_dir, store)
-    return store.save(food_inflation_yoy(index), "food_inflation_yoy", INFLATION_COMMENT)
+    return save_inflation(store, index_from_tables(spark, tables_dir))
 
 
 def food_inflation_calendar_job(spark, tables_dir):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import is_landable_slug, resolve_href, url_slug
 from larder.operators.fetch import fetch_from_responses
 from larder.operators.html import html_detail, html_links
+from larder.operators.spread import spread_for_python
 from larder.session import checkpoint_root, work_dir
 from larder.sources.landing import manifest_folder, write_files, write_manifest
 from larder.sources.raw import raw_table
@@ -44,7 +45,7 @@ def listing_links(listing_pages: DataFrame, needle: str = RECALL_LINK) -> DataFr
 
     De-duplication happens inside each page's link array, so no shuffle is
     needed; the work per page is bounded by the links on one page."""
-    pages = unique_pages(listing_pages).filter(_ok_page(F.col("status"), F.col("html")))
+    pages = spread_for_python(unique_pages(listing_pages).filter(_ok_page(F.col("status"), F.col("html"))))
     links = pages.select(
         "site", "page",
         F.transform(
@@ -99,7 +100,7 @@ def listing_cutoff(listing_pages: DataFrame, links: DataFrame, page_size: int =
 def notice_detail_extract(notice_pages: DataFrame) -> DataFrame:
     """Main text and publication date of every notice page fetched with
     status 200 and html."""
-    ok = notice_pages.filter(_ok_page(F.col("status"), F.col("html")))
+    ok = spread_for_python(notice_pages.filter(_ok_page(F.col("status"), F.col("html"))))
     return ok.select("url", html_detail(F.col("html")).alias("d")).select("url", "d.full_text", "d.publication_date")
 
 

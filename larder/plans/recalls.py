@@ -185,10 +185,14 @@ def recall_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableS
     return store.save(bronze, "fsanz_recalls_bronze", BRONZE_COMMENT, BRONZE_RULES, dataset="recall_bronze_ingest")
 
 
+def save_recalls(store: TableStore, bronze: DataFrame) -> DataFrame:
+    return store.save(food_recalls(bronze), "food_recalls", RECALLS_COMMENT, RECALL_RULES)
+
+
 def food_recalls_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the silver recall notices, counting their rule."""
     store = store or TableStore.for_job(spark, "food_recalls")
-    bronze = recall_bronze_ingest_job(spark, tables_dir, store)
-    return store.save(food_recalls(bronze), "food_recalls", RECALLS_COMMENT, RECALL_RULES)
+    return save_recalls(store, bronze_from_tables(spark, tables_dir))
 
 
 def recall_latest_notice_job(spark, tables_dir):

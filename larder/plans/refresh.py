@@ -14,11 +14,14 @@ from larder.sources.tables import TableStore
 
 
 def refresh_all(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
-    """Build bronze, silver and gold for the four feeds; return the rule report."""
-    retail.retail_summary_job(spark, tables_dir, store)
-    cpi.food_inflation_yoy_job(spark, tables_dir, store)
-    recalls.food_recalls_job(spark, tables_dir, store)
-    reports.grocery_documents_job(spark, tables_dir, store)
+    """Build bronze, silver and gold for the four feeds, each dataset from
+    the stored tables it depends on; return the rule report."""
+    retail_bronze = retail.retail_bronze_ingest_job(spark, tables_dir, store)
+    retail.save_summary(store, retail.save_turnover(store, retail_bronze))
+    cpi_bronze = cpi.cpi_bronze_ingest_job(spark, tables_dir, store)
+    cpi.save_inflation(store, cpi.save_index(store, cpi_bronze))
+    recalls.save_recalls(store, recalls.recall_bronze_ingest_job(spark, tables_dir, store))
+    reports.save_documents(store, reports.report_bronze_ingest_job(spark, tables_dir, store))
     return store.quality_report()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import basename
 from larder.operators.pdf import pdf_pages
+from larder.operators.spread import spread_for_python
 from larder.sources.binary import has_pdf_header, has_pdf_trailer, is_report_name
 from larder.sources.raw import raw_table
 from larder.sources.tables import TableStore
@@ -39,7 +40,7 @@ def report_bronze(files: DataFrame) -> DataFrame:
 def with_pages(bronze: DataFrame) -> DataFrame:
     """Each report with its page texts and any extraction error; the bytes
     are dropped right after parsing."""
-    parsed = bronze.select("path", "filename", "length", pdf_pages(F.col("content")).alias("p"))
+    parsed = spread_for_python(bronze).select("path", "filename", "length", pdf_pages(F.col("content")).alias("p"))
     return parsed.select("path", "filename", "length", F.col("p.pages").alias("pages"), F.col("p.error").alias("error"))
 
 
@@ -106,11 +107,15 @@ def report_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableS
     )
 
 
+def save_documents(store: TableStore, bronze: DataFrame) -> DataFrame:
+    limit_arrow_batches(store.spark)
+    return store.save(grocery_documents(bronze), "grocery_documents", DOCUMENTS_COMMENT, DOCUMENT_RULES)
+
+
 def grocery_documents_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the page-text table, counting its rule."""
     store = store or TableStore.for_job(spark, "grocery_documents")
-    limit_arrow_batches(spark)
-    bronze = report_bronze_ingest_job(spark, tables_dir, store)
-    return store.save(grocery_documents(bronze), "grocery_documents", DOCUMENTS_COMMENT, DOCUMENT_RULES)
+    return save_documents(store, report_bronze(report_files(spark, tables_dir)))
 
 
 def report_page_counts_job(spark, tables_dir):

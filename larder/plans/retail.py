@@ -337,18 +337,24 @@ def retail_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableS
     )
 
 
+def save_turnover(store: TableStore, bronze: DataFrame) -> DataFrame:
+    return store.save(retail_turnover(bronze), "retail_turnover", TURNOVER_COMMENT, TURNOVER_RULES)
+
+
+def save_summary(store: TableStore, turnover: DataFrame) -> DataFrame:
+    return store.save(retail_summary(turnover), "retail_summary", SUMMARY_COMMENT)
+
+
 def retail_turnover_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Store bronze, then the silver turnover table read from it."""
+    """Store the silver turnover table, counting its rules."""
     store = store or TableStore.for_job(spark, "retail_turnover")
-    bronze = retail_bronze_ingest_job(spark, tables_dir, store)
-    return store.save(retail_turnover(bronze), "retail_turnover", TURNOVER_COMMENT, TURNOVER_RULES)
+    return save_turnover(store, retail_bronze(retail_lines(spark, tables_dir)))
 
 
 def retail_summary_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Refresh the stored gold summary from the stored silver table."""
+    """Refresh the stored gold summary."""
     store = store or TableStore.for_job(spark, "retail_summary")
-    turnover = retail_turnover_job(spark, tables_dir, store)
-    return store.save(retail_summary(turnover), "retail_summary", SUMMARY_COMMENT)
+    return save_summary(store, turnover_from_tables(spark, tables_dir))
 
 
 def retail_summary_calendar_job(spark, tables_dir):
