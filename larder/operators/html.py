@@ -129,6 +129,15 @@ class PageWalker(HTMLParser):
     def handle_comment(self, data):
         self._flush()
 
+    def handle_decl(self, decl):
+        self._flush()
+
+    def handle_pi(self, data):
+        self._flush()
+
+    def unknown_decl(self, data):
+        self._flush()
+
     def finish(self):
         try:
             self.close()
