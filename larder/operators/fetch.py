@@ -15,45 +15,63 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fetch_batches(url_col: str, timeout: float, as_text: bool):
+def _fetch_batches(url_col: str, timeout: float, as_text: bool, delay: float):
     def fetch(batches):
+        import time
         import urllib.error
         import urllib.request
+        from datetime import datetime, timezone
 
         for pdf in batches:
-            status, content, error = [], [], []
+            fetched, status, ctype, content, error = [], [], [], [], []
             for url in pdf[url_col]:
+                if delay:
+                    time.sleep(delay)
+                fetched.append(datetime.now(timezone.utc).replace(tzinfo=None))
                 try:
                     with urllib.request.urlopen(url, timeout=timeout) as resp:
                         body = resp.read()
                         status.append(getattr(resp, "status", None) or 200)
+                        ctype.append(resp.headers.get_content_type() if resp.headers else None)
                         content.append(body.decode("utf-8", "replace") if as_text else body)
                         error.append(None)
                 except urllib.error.HTTPError as exc:
                     status.append(exc.code)
+                    ctype.append(exc.headers.get_content_type() if exc.headers else None)
                     content.append(None)
                     error.append(f"HTTP {exc.code}: {exc.reason}")
                 except Exception as exc:
                     status.append(None)
+                    ctype.append(None)
                     content.append(None)
                     error.append(f"{type(exc).__name__}: {exc}")
-            yield pdf.assign(status=pd.Series(status, dtype="Int32"), content=content, error=error)
+            yield pdf.assign(
+                fetched_at=pd.Series(fetched, dtype="datetime64[us]"),
+                status=pd.Series(status, dtype="Int32"),
+                content_type=ctype, content=content, error=error,
+            )
 
     return fetch
 
 
-def fetch_http(df: DataFrame, url: str = "url", timeout: float = 60.0, parallelism: int = 10, as_text: bool = True) -> DataFrame:
-    """Fetch every row's URL once (redirects followed, ``timeout`` seconds).
-    ``parallelism`` partitions fetch at the same time across the cluster.
-    Persist or store the result before using it twice, because Spark may
-    recompute a stage and requests are not idempotent."""
-    content_type = T.StringType() if as_text else T.BinaryType()
+def fetch_http(df: DataFrame, url: str = "url", timeout: float = 60.0, parallelism: int = 10,
+               as_text: bool = True, delay: float = 0.0) -> DataFrame:
+    """Fetch every row's URL once (redirects followed, ``timeout`` seconds,
+    optional ``delay`` seconds before each request). ``parallelism``
+    partitions fetch at the same time across the cluster. Adds
+    ``fetched_at``, ``status``, ``content_type``, ``content`` and ``error``.
+    Store the result before using it twice, because Spark may recompute a
+    stage and requests are not idempotent."""
+    payload = T.StringType() if as_text else T.BinaryType()
     schema = T.StructType(df.schema.fields + [
+        T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("status", T.IntegerType()),
-        T.StructField("content", content_type),
+        T.StructField("content_type", T.StringType()),
+        T.StructField("content", payload),
         T.StructField("error", T.StringType()),
     ])
-    return df.repartition(parallelism).mapInPandas(_fetch_batches(url, timeout, as_text), schema)
+    fetched = df.repartition(parallelism).mapInPandas(_fetch_batches(url, timeout, as_text, delay), schema)
+    return fetched.withColumn("fetched_at", F.to_utc_timestamp(F.col("fetched_at"), "UTC"))
 
 
 def fetch_from_responses(df: DataFrame, responses: DataFrame, url: str = "url", body: str = "body") -> DataFrame:

@@ -156,11 +156,13 @@ def scrape_manifest(records: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def collect_notices(listing_pages: DataFrame, notice_pages: DataFrame, landing: str, store_dir: str,
+def collect_notices(listing_pages: DataFrame, notice_pages, landing: str, store_dir: str,
                     previous: DataFrame | None = None, page_size: int = PAGE_SIZE, max_pages: int = MAX_PAGES) -> DataFrame:
     """Crawl, land one JSON file per slug in ``landing`` and write the run
     manifest beside it; returns the landed records.
 
+    ``notice_pages`` is a table of fetched notice pages, or a function that
+    fetches the pages of the links it is given and returns that table.
     ``previous`` (landed records of an interrupted run, as read back from
     the landing folder) makes the crawl resume: a url already landed without
     error is not fetched again, failed ones are. Records are stored as
@@ -173,7 +175,8 @@ def collect_notices(listing_pages: DataFrame, notice_pages: DataFrame, landing:
     links, sites = listing_cutoff(listing_pages, parsed, page_size, max_pages)
     if previous is not None:
         done = previous.filter(F.col("error").isNull()).select("url", "title", "full_text", "publication_date").dropDuplicates(["url"])
-        todo_pages = notice_pages.join(done.select("url"), "url", "left_anti")
+        todo = links.join(done.select("url"), "url", "left_anti")
+        todo_pages = notice_pages(todo) if callable(notice_pages) else notice_pages.join(done.select("url"), "url", "left_anti")
         fresh = crawl_records(links, todo_pages)
         reused = links.join(done.withColumnRenamed("title", "landed_title"), "url").select(
             *LINK_COLUMNS, "full_text", "publication_date", F.lit(False).alias("failed"), F.lit(None).cast("string").alias("error")
@@ -181,7 +184,7 @@ def collect_notices(listing_pages: DataFrame, notice_pages: DataFrame, landing:
         fresh = fresh.join(done.select("url"), "url", "left_anti")
         records = fresh.select(*reused.columns).unionByName(reused)
     else:
-        records = crawl_records(links, notice_pages)
+        records = crawl_records(links, notice_pages(links) if callable(notice_pages) else notice_pages)
     records.write.mode("overwrite").parquet(f"{store_dir}/records")
     sites.write.mode("overwrite").parquet(f"{store_dir}/sites")
     records = spark.read.parquet(f"{store_dir}/records")
