@@ -153,8 +153,13 @@ def cpi_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed_lines(spark, f"{tables_dir.rstrip('/')}/cpi_obs.parquet", columns=CPI_COLUMNS)
 
 
+def current_values(lines: DataFrame) -> DataFrame:
+    """Bronze reduced to what the silver step reads (same picked values)."""
+    return cpi_bronze(lines.select(*OBSERVATION_KEY, "landed_at", "OBS_VALUE"))
+
+
 def index_from_tables(spark, tables_dir):
-    return food_price_index(cpi_bronze(cpi_lines(spark, tables_dir)))
+    return food_price_index(current_values(cpi_lines(spark, tables_dir)))
 
 
 def cpi_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -176,7 +181,7 @@ def save_inflation(store: TableStore, index: DataFrame) -> DataFrame:
 def food_price_index_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store the silver index table, counting its rules."""
     store = store or TableStore.for_job(spark, "food_price_index")
-    return save_index(store, cpi_bronze(cpi_lines(spark, tables_dir)))
+    return save_index(store, current_values(cpi_lines(spark, tables_dir)))
 
 
 def food_inflation_yoy_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -76,10 +76,16 @@ def listing_cutoff(listing_pages: DataFrame, links: DataFrame, page_size: int =
     Returns ``(kept_links, sites)``; ``sites`` has per site the cutoff page
     and ``failed``: true when a page up to the cutoff was not fetched with
     status 200 and html, in which case the site keeps no links."""
-    pages = unique_pages(listing_pages).filter((F.col("page") >= 0) & (F.col("page") < max_pages))
+    # Only the fetch outcome of each page is needed here, not its markup.
+    pages = (
+        listing_pages.filter((F.col("page") >= 0) & (F.col("page") < max_pages))
+        .select("site", "page", "status", F.col("html").isNotNull().alias("has_html"))
+        .groupBy("site", "page").agg(F.max(F.struct("status", "has_html")).alias("p"))
+        .select("site", "page", "p.status", "p.has_html")
+    )
     counts = links.filter(F.col("page") < max_pages).groupBy("site", "page").agg(F.count(F.lit(1)).alias("n"))
     full = counts.filter(F.col("n") >= page_size).withColumn("full", F.lit(True))
-    ok = pages.filter(_ok_page(F.col("status"), F.col("html"))).select("site", "page").withColumn("ok", F.lit(True))
+    ok = pages.filter((F.col("status") == 200) & F.col("has_html")).select("site", "page").withColumn("ok", F.lit(True))
     full_run = _contiguous_from_zero(full, "full")
     ok_run = _contiguous_from_zero(ok, "ok")
     sites = (

@@ -324,8 +324,15 @@ def retail_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed_lines(spark, f"{tables_dir.rstrip('/')}/retail_obs.parquet", columns=RETAIL_COLUMNS)
 
 
+def current_values(lines: DataFrame) -> DataFrame:
+    """Bronze reduced to what the silver step reads. The picked value is the
+    same as in full bronze (ties on time and value pick equal values), but
+    the other columns never enter the sort and shuffle."""
+    return retail_bronze(lines.select(*OBSERVATION_KEY, "landed_at", "OBS_VALUE"))
+
+
 def turnover_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retail_turnover(retail_bronze(retail_lines(spark, tables_dir)))
+    return retail_turnover(current_values(retail_lines(spark, tables_dir)))
 
 
 def retail_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -348,7 +355,7 @@ def save_summary(store: TableStore, turnover: DataFrame) -> DataFrame:
 def retail_turnover_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store the silver turnover table, counting its rules."""
     store = store or TableStore.for_job(spark, "retail_turnover")
-    return save_turnover(store, retail_bronze(retail_lines(spark, tables_dir)))
+    return save_turnover(store, current_values(retail_lines(spark, tables_dir)))
 
 
 def retail_summary_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
