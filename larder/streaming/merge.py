@@ -43,9 +43,15 @@ class ReleaseMerge:
             return set()
         return {r.source_file for r in self.spark.read.parquet(self.progress_path).select("source_file").collect()}
 
+    def _stored(self) -> DataFrame:
+        """The stored table; the year partition stays text (no type inference)."""
+        text = ", ".join(f"`{c}` string" for c in self.keys + ["OBS_VALUE"] + self.carry)
+        schema = f"{text}, landed_at timestamp, seen array<string>, year string"
+        return self.spark.read.schema(schema).parquet(self.current_path)
+
     def current(self) -> DataFrame:
         """The stored current values, with ``revisions``."""
-        stored = self.spark.read.parquet(self.current_path)
+        stored = self._stored()
         return stored.select(
             *self.keys, "OBS_VALUE", *self.carry, "landed_at",
             (F.size("seen") - 1).cast("bigint").alias("revisions"),
@@ -66,8 +72,11 @@ class ReleaseMerge:
         try:
             parts = incoming
             if self._exists(self.current_path):
-                years = [r.year for r in incoming.select("year").distinct().collect()]
-                stored = self.spark.read.parquet(self.current_path).filter(F.col("year").isin(years))
+                # Years are bounded by the calendar, so broadcasting them is
+                # safe; the semi-join on the partition column lets dynamic
+                # partition pruning skip the untouched year folders.
+                years = F.broadcast(incoming.select("year").distinct())
+                stored = self._stored().join(years, "year", "left_semi")
                 parts = stored.select(
                     *self.keys, F.struct("landed_at", "OBS_VALUE", *self.carry).alias("best"), "seen", "year"
                 ).unionByName(incoming)
