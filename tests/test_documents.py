@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 import zlib
 
@@ -64,6 +66,15 @@ def test_documents_number_pages_before_dropping_blank_ones(spark):
     assert inventory["empty.pdf"] == (False, False, False)
 
 
+@pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi_on", "ansi_off"])
+def ansi_mode(spark, request):
+    """Run every case with ANSI mode on and off: results must not change."""
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield
+    spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
 def test_binary_folder_scan_round_trip(spark, tmp_path):
     from larder.sources.binary import read_binary_files
     from larder.sources.landing import write_files

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 import json
 
@@ -10,6 +12,15 @@ from larder.plans import recalls
 T0 = dt.datetime(2024, 3, 1)
 
 
+@pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi_on", "ansi_off"])
+def ansi_mode(spark, request):
+    """Run every case with ANSI mode on and off: results must not change."""
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield
+    spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
 def files(spark, rows):
     return spark.createDataFrame(
         [(p, T0 + dt.timedelta(minutes=i), len(c.encode()), c) for i, (p, c) in enumerate(rows)],
