@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import pytest
-
 import datetime as dt
 import zlib
 
+import pytest
+
 from larder.operators.pdf import extract_pages
 from larder.plans import reports
 

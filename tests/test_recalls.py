@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import pytest
-
 import datetime as dt
 import json
 
+import pytest
+
 from larder.plans import recalls
 
 T0 = dt.datetime(2024, 3, 1)
