@@ -123,6 +123,25 @@ def food_vs_headline_inflation(inflation: DataFrame) -> DataFrame:
     )
 
 
+def cpi_series_coverage(lines: DataFrame) -> DataFrame:
+    """Per landed CPI series (INDEX, REGION): first and last valid quarter,
+    quarters present, missing quarters inside the span, unusable lines."""
+    qn = quarter_number(F.col("TIME_PERIOD"))
+    bad = ~is_valid_quarter(F.col("TIME_PERIOD")) | to_measure(F.col("OBS_VALUE")).isNull()
+    out = lines.groupBy("INDEX", "REGION").agg(
+        F.min(F.when(qn.isNotNull(), F.struct(qn.alias("n"), F.col("TIME_PERIOD").alias("q")))).alias("first"),
+        F.max(F.when(qn.isNotNull(), F.struct(qn.alias("n"), F.col("TIME_PERIOD").alias("q")))).alias("last"),
+        F.count_distinct(qn).alias("quarters"),
+        F.count_if(bad).alias("bad_lines"),
+    )
+    return out.select(
+        "INDEX", "REGION", F.col("first.q").alias("first_quarter"), F.col("last.q").alias("last_quarter"),
+        F.col("quarters").cast("bigint"),
+        (F.col("last.n") - F.col("first.n") + 1 - F.col("quarters")).cast("bigint").alias("gaps"),
+        F.col("bad_lines").cast("bigint"),
+    )
+
+
 def cpi_observation_revisions(lines: DataFrame) -> DataFrame:
     """CPI observations restated after first landing."""
     return restatements(lines, ["INDEX", "REGION", "TIME_PERIOD"])
@@ -206,6 +225,10 @@ def food_vs_headline_inflation_job(spark, tables_dir):
     return food_vs_headline_inflation(food_inflation_yoy(index_from_tables(spark, tables_dir)))
 
 
+def cpi_series_coverage_job(spark, tables_dir):
+    return cpi_series_coverage(cpi_lines(spark, tables_dir))
+
+
 def cpi_observation_revisions_job(spark, tables_dir):
     return cpi_observation_revisions(cpi_lines(spark, tables_dir))
 

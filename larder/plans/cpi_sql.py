@@ -96,3 +96,16 @@ SELECT MEASURE, "INDEX", TSEST, REGION, FREQ, TIME_PERIOD,
        COUNT(DISTINCT COALESCE(OBS_VALUE, chr(0) || 'null')) - 1 AS revisions
 FROM cpi_obs WHERE REGION IS NOT NULL AND TIME_PERIOD IS NOT NULL
 GROUP BY ALL"""
+
+CPI_SERIES_COVERAGE_SQL = f"""
+WITH numbered AS (
+  SELECT *, CASE WHEN {valid_quarter_sql('TIME_PERIOD')} THEN CAST(substr(TIME_PERIOD, 1, 4) AS INTEGER) * 4
+                 + CAST(substr(TIME_PERIOD, 7, 1) AS INTEGER) - 1 END AS qn
+  FROM cpi_obs)
+SELECT "INDEX", REGION,
+       (arg_min({{'v': TIME_PERIOD}}, qn) FILTER (WHERE qn IS NOT NULL)).v AS first_quarter,
+       (arg_max({{'v': TIME_PERIOD}}, qn) FILTER (WHERE qn IS NOT NULL)).v AS last_quarter,
+       COUNT(DISTINCT qn) AS quarters,
+       MAX(qn) - MIN(qn) + 1 - COUNT(DISTINCT qn) AS gaps,
+       COUNT(*) FILTER (WHERE NOT {valid_quarter_sql('TIME_PERIOD')} OR {measure_sql('OBS_VALUE')} IS NULL) AS bad_lines
+FROM numbered GROUP BY ALL"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions.periods import utc_wall_clock
 from larder.functions.text import (
     basename,
     labelled_line,
@@ -113,6 +114,23 @@ def recall_company_counts(recalls: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "company", "notices", "first_date", "last_date")
 
 
+def recall_landing_lag(latest: DataFrame) -> DataFrame:
+    """How long after publication notices land: per publication month, the
+    notices with a date and the fewest, mean and most days from the
+    publication date to the landing day (UTC) of the latest landed copy."""
+    landed_day = F.to_date(utc_wall_clock(F.col("landed_at")))
+    dated = latest.select(
+        parse_iso_date(F.col("publication_date")).alias("recall_date"), landed_day.alias("landed_day")
+    ).filter(F.col("recall_date").isNotNull())
+    lag = F.datediff("landed_day", "recall_date")
+    return dated.groupBy(F.trunc("recall_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("notices"),
+        F.min(lag).alias("min_lag_days"),
+        F.round(F.avg(lag).cast("decimal(20,6)"), 2).cast("double").alias("avg_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
 def recall_company_distinct_approx(recalls: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Notices and approximate distinct companies per publication year."""
     company = F.col("company")
@@ -219,6 +237,10 @@ def recall_company_counts_job(spark, tables_dir):
     return recall_company_counts(latest_recalls_from_tables(spark, tables_dir))
 
 
+def recall_landing_lag_job(spark, tables_dir):
+    return recall_landing_lag(recall_latest_notice(bronze_from_tables(spark, tables_dir)))
+
+
 def recall_company_distinct_approx_job(spark, tables_dir):
     return recall_company_distinct_approx(food_recalls(bronze_from_tables(spark, tables_dir)))
 

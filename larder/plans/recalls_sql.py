@@ -184,3 +184,16 @@ WITH ok AS (
     AND s.filename NOT IN ('', '.', '..') AND NOT contains(s.filename, '/'))
 SELECT filename, pos, url, size_bytes FROM ok
 QUALIFY row_number() OVER (PARTITION BY filename ORDER BY pos DESC) = 1"""
+
+RECALL_LANDING_LAG_SQL = f"""
+WITH {RECALL_BRONZE_CTE}, {LATEST_CTE},
+dated AS (
+  SELECT CASE WHEN regexp_matches(publication_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(substr(publication_date, 1, 10) AS DATE) END AS recall_date,
+         CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_day
+  FROM latest)
+SELECT date_trunc('month', recall_date)::DATE AS month, COUNT(*) AS notices,
+       MIN(landed_day - recall_date) AS min_lag_days,
+       round(AVG(landed_day - recall_date)::DECIMAL(20,6), 2)::DOUBLE AS avg_lag_days,
+       MAX(landed_day - recall_date) AS max_lag_days
+FROM dated WHERE recall_date IS NOT NULL GROUP BY ALL"""

@@ -43,6 +43,8 @@ CASES = {
     "retail_merged": (lambda s, d: retail.retail_merged(retail.retail_lines(s, d)), retail_sql.RETAIL_OBS_MERGE_SQL),
     "seasonal_factors": (retail.seasonal_factors_job, retail_sql.SEASONAL_FACTORS_SQL),
     "real_food_retail_growth": (deflated.real_food_retail_growth_job, retail_sql.REAL_FOOD_RETAIL_GROWTH_SQL),
+    "cpi_series_coverage": (cpi.cpi_series_coverage_job, cpi_sql.CPI_SERIES_COVERAGE_SQL),
+    "recall_landing_lag": (recalls.recall_landing_lag_job, recalls_sql.RECALL_LANDING_LAG_SQL),
     "cpi_bronze": (_bronze_cpi, cpi_sql.CPI_BRONZE_SQL),
     "food_price_index": (cpi.index_from_tables, cpi_sql.FOOD_PRICE_INDEX_SQL),
     "food_inflation_yoy": (lambda s, d: cpi.food_inflation_yoy(cpi.index_from_tables(s, d)), cpi_sql.FOOD_INFLATION_YOY_SQL),
