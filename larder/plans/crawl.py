@@ -44,7 +44,8 @@ def listing_links(listing_pages: DataFrame, needle: str = RECALL_LINK) -> DataFr
     first link per url on each page, numbered from 0 in document order.
 
     De-duplication happens inside each page's link array, so no shuffle is
-    needed; the work per page is bounded by the links on one page."""
+    needed: the links are sorted by (url, position), the first of each url
+    is kept, and the survivors are sorted back into document order."""
     pages = spread_for_python(unique_pages(listing_pages).filter(_ok_page(F.col("status"), F.col("html"))))
     links = pages.select(
         "site", "page",
@@ -53,11 +54,17 @@ def listing_links(listing_pages: DataFrame, needle: str = RECALL_LINK) -> DataFr
             lambda x: F.struct(resolve_href(x["href"], F.col("site")).alias("url"), x["title"].alias("title")),
         ).alias("links"),
     )
-    first_only = F.filter(
-        "links",
-        lambda x, i: ~F.exists(F.slice("links", 1, i), lambda y: y["url"] == x["url"]),
+    by_url = F.array_sort(F.transform(
+        "links", lambda x, i: F.struct(x["url"].alias("url"), i.alias("i"), x["title"].alias("title"))
+    ))
+    firsts = F.filter(
+        by_url,
+        lambda x, i: F.when(i == 0, F.lit(True)).otherwise(F.element_at(by_url, i)["url"] != x["url"]),
     )
-    kept = links.select("site", "page", F.posexplode(first_only).alias("pos", "link"))
+    in_order = F.array_sort(F.transform(
+        firsts, lambda x: F.struct(x["i"].alias("i"), x["url"].alias("url"), x["title"].alias("title"))
+    ))
+    kept = links.select("site", "page", F.posexplode(in_order).alias("pos", "link"))
     return kept.select("site", "page", F.col("pos").cast("int").alias("pos"), "link.url", "link.title")
 
 
