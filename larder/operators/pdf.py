@@ -155,7 +155,9 @@ def _pages_or_error(data) -> tuple[list[str], str | None]:
         return [], "no content"
     try:
         return extract_pages(bytes(data)), None
-    except (PdfError, zlib.error, ValueError, AttributeError) as exc:
+    except Exception as exc:
+        # Any failure loses this file only: it yields no pages and the error
+        # is kept, so one corrupt report never stops the job.
         return [], f"{type(exc).__name__}: {exc}"
 
 
