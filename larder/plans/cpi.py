@@ -184,7 +184,7 @@ def index_from_tables(spark, tables_dir):
 def cpi_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     store = store or TableStore.for_job(spark, "cpi_bronze_ingest")
     return store.save(
-        cpi_bronze(cpi_lines(spark, tables_dir)), "abs_cpi_food_bronze", BRONZE_COMMENT, BRONZE_RULES,
+        cpi_bronze(cpi_lines(spark, tables_dir)), "cpi_bronze", BRONZE_COMMENT, BRONZE_RULES,
         dataset="cpi_bronze_ingest",
     )
 

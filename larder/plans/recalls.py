@@ -200,7 +200,7 @@ def latest_recalls_from_tables(spark, tables_dir):
 def recall_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     store = store or TableStore.for_job(spark, "recall_bronze_ingest")
     bronze = bronze_from_tables(spark, tables_dir).select(*BRONZE_COLUMNS)
-    return store.save(bronze, "fsanz_recalls_bronze", BRONZE_COMMENT, BRONZE_RULES, dataset="recall_bronze_ingest")
+    return store.save(bronze, "recall_bronze", BRONZE_COMMENT, BRONZE_RULES, dataset="recall_bronze_ingest")
 
 
 def save_recalls(store: TableStore, bronze: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def limit_arrow_batches(spark: SparkSession, rows: int = PDF_BATCH_ROWS) -> None
 def report_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     store = store or TableStore.for_job(spark, "report_bronze_ingest")
     return store.save(
-        report_bronze(report_files(spark, tables_dir)), "grocery_pdfs_bronze", BRONZE_COMMENT, BRONZE_RULES,
+        report_bronze(report_files(spark, tables_dir)), "report_bronze", BRONZE_COMMENT, BRONZE_RULES,
         dataset="report_bronze_ingest",
     )
 

@@ -339,7 +339,7 @@ def retail_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableS
     """Store the bronze retail table with a comment, counting its rules."""
     store = store or TableStore.for_job(spark, "retail_bronze_ingest")
     return store.save(
-        retail_bronze(retail_lines(spark, tables_dir)), "abs_retail_trade_bronze", BRONZE_COMMENT, BRONZE_RULES,
+        retail_bronze(retail_lines(spark, tables_dir)), "retail_bronze", BRONZE_COMMENT, BRONZE_RULES,
         dataset="retail_bronze_ingest",
     )
 
