@@ -73,7 +73,7 @@ def test_title_split(spark):
 
 
 def test_state_tags_are_substring_matches(spark):
-    texts = ["Sold in Victoria and NSW", "sold in western australia", "sold in nsw", "FSANZ notice", "WARNING: CONTACT us", None]
+    texts = ["Sold in Victoria and NSW", "sold in western australia", "sold in nsw", "USA notice", "WARNING: CONTACT us", None]
     got = [r.affected_states for r in structured(spark, texts=texts)]
     assert got == ["NSW, VIC", "WA", "", "SA", "WA, NT, ACT", ""]
 
