@@ -67,12 +67,13 @@ class SummaryStore:
         staged = f"{self.folder}/staging/{self.runs:04d}/incoming"
         incoming.write.mode("overwrite").parquet(staged)
         incoming = self.spark.read.parquet(staged)
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        if touched:
-            stored = self.spark.read.parquet(self.bronze_path).filter(F.col("bucket").isin(touched))
-            folded = current_lines(stored.unionByName(incoming), OBSERVATION_KEY)
-            self._write(folded, self.bronze_path, "bronze")
-            self._write_summary(self.spark.read.parquet(self.bronze_path).filter(F.col("bucket").isin(touched)))
+        # At most ``buckets`` values: safe to broadcast; the semi-join on the
+        # partition column prunes untouched buckets when reading.
+        touched = F.broadcast(incoming.select("bucket").distinct())
+        stored = self.spark.read.parquet(self.bronze_path).join(touched, "bucket", "left_semi")
+        folded = current_lines(stored.unionByName(incoming), OBSERVATION_KEY)
+        self._write(folded, self.bronze_path, "bronze")
+        self._write_summary(self.spark.read.parquet(self.bronze_path).join(touched, "bucket", "left_semi"))
         self.runs += 1
         return self.summary()
 
