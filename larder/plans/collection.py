@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.fetch import fetch_http
 from larder.plans import crawl, downloads
-from larder.sources.landing import write_files
+from larder.sources.landing import new_run_folder, write_files
 from larder.sources.observations import read_sdmx_csv
 
 # Listing page address of a recall site, as a Python format template.
@@ -46,8 +46,10 @@ def _template(template: str, values: dict[str, Column]) -> Column:
     return F.concat(*parts)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write once to a fresh run folder below ``folder`` and read it back."""
+    path = new_run_folder(folder)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -16,7 +16,7 @@ from larder.operators.fetch import fetch_from_responses
 from larder.operators.html import html_detail, html_links
 from larder.operators.spread import spread_for_python
 from larder.session import checkpoint_root, work_dir
-from larder.sources.landing import manifest_folder, write_files, write_manifest
+from larder.sources.landing import manifest_folder, new_run_folder, write_files, write_manifest
 from larder.sources.raw import raw_table
 from larder.sources.records import read_record_files, records_from_files
 
@@ -198,13 +198,14 @@ def collect_notices(listing_pages: DataFrame, notice_pages, landing: str, store_
         records = fresh.select(*reused.columns).unionByName(reused)
     else:
         records = crawl_records(links, notice_pages(links) if callable(notice_pages) else notice_pages)
-    records.write.mode("overwrite").parquet(f"{store_dir}/records")
-    sites.write.mode("overwrite").parquet(f"{store_dir}/sites")
-    records = spark.read.parquet(f"{store_dir}/records")
-    sites = spark.read.parquet(f"{store_dir}/sites")
+    run = new_run_folder(store_dir)
+    records.write.parquet(f"{run}/records")
+    sites.write.parquet(f"{run}/sites")
+    records = spark.read.parquet(f"{run}/records")
+    sites = spark.read.parquet(f"{run}/sites")
     landed = landed_records(records)
-    landed.write.mode("overwrite").parquet(f"{store_dir}/landed")
-    landed = spark.read.parquet(f"{store_dir}/landed")
+    landed.write.parquet(f"{run}/landed")
+    landed = spark.read.parquet(f"{run}/landed")
     payload = record_json(F.col("url"), F.col("title"), F.col("full_text"), F.col("publication_date"), F.col("error"))
     write_files(landed.select(F.concat(F.col("slug"), F.lit(".json")).alias("name"), payload.alias("json")), landing, "name", "json")
     write_manifest(scrape_manifest(records, sites), manifest_folder(landing))
@@ -274,7 +275,7 @@ def listing_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept links; the sites whose listing failed are stored beside them."""
     kept, sites = cutoff_from_tables(spark, tables_dir)
     folder = work_dir(spark, "listing_cutoff")
-    sites.filter("failed").write.mode("overwrite").parquet(f"{folder}/failed_sites")
+    sites.filter("failed").write.parquet(f"{folder}/failed_sites")
     return kept
 
 

@@ -10,7 +10,7 @@ from larder.functions.text import host_of
 from larder.operators.fetch import fetch_from_responses
 from larder.session import work_dir
 from larder.sources.binary import has_pdf_header
-from larder.sources.landing import is_safe_name, manifest_folder, write_files, write_manifest
+from larder.sources.landing import is_safe_name, manifest_folder, new_run_folder, write_files, write_manifest
 from larder.sources.raw import raw_table
 
 MANIFEST_SOURCE = "report download list"
@@ -66,8 +66,9 @@ def collect_documents(sources: DataFrame, responses: DataFrame, landing: str, st
     write the manifest beside the landing folder; returns the landed files.
     Outcomes are stored first so that file writes never refetch."""
     spark = sources.sparkSession
-    download_outcomes(sources, responses).write.mode("overwrite").parquet(f"{store_dir}/outcomes")
-    outcomes = spark.read.parquet(f"{store_dir}/outcomes")
+    run = new_run_folder(store_dir)
+    download_outcomes(sources, responses).write.parquet(f"{run}/outcomes")
+    outcomes = spark.read.parquet(f"{run}/outcomes")
     landed = landed_downloads(outcomes)
     write_files(landed, landing, "filename", "content")
     write_manifest(download_manifest(outcomes), manifest_folder(landing))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,10 +66,14 @@ def write_files(df: DataFrame, folder: str, name: str, payload: str) -> None:
     df.select(F.col(name), F.col(payload)).foreachPartition(_write_partition(folder))
 
 
-def write_manifest(manifest: DataFrame, folder: str) -> None:
-    """Store a run manifest as JSON in its own folder, beside (not inside) the
-    landing folder so that scans of the landed files never see it."""
-    manifest.coalesce(1).write.mode("overwrite").json(folder)
+def write_manifest(manifest: DataFrame, folder: str) -> str:
+    """Store a run manifest as JSON in a new ``run-<time>-<id>`` folder below
+    ``folder``, which sits beside (not inside) the landing folder so that
+    scans of the landed files never see it. Earlier runs' manifests stay."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    path = f"{folder.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    manifest.coalesce(1).write.json(path)
+    return path
 
 
 def manifest_folder(landing: str) -> str:
@@ -76,5 +81,7 @@ def manifest_folder(landing: str) -> str:
     return landing.rstrip("/") + "_manifest"
 
 
-def new_landing(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}"
+def new_run_folder(root: str) -> str:
+    """A fresh, not yet existing folder below ``root`` for one run's outputs,
+    so writes never replace anything left by another run."""
+    return f"{root.rstrip('/')}/run-{uuid.uuid4().hex}"

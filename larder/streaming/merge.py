@@ -12,6 +12,8 @@ the progress record is harmless: the batch is applied again on restart.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ class ReleaseMerge:
         self.carry = list(carry)
         self.current_path = f"{self.folder}/current"
         self.progress_path = f"{self.folder}/progress"
-        self.staging_root = f"{self.folder}/staging"
+        self.staging_root = f"{self.folder}/staging/{uuid.uuid4().hex}"
 
     # -- stored state -------------------------------------------------------
     def _exists(self, path: str) -> bool:
@@ -84,9 +86,10 @@ class ReleaseMerge:
                 F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")
             ).select(*self.keys, "best.OBS_VALUE", *[f"best.{c}" for c in self.carry], "best.landed_at", "seen", "year")
             staged = f"{self.staging_root}/{batch_id}"
-            merged.write.mode("overwrite").parquet(staged)
+            merged.write.parquet(staged)
         finally:
             incoming.unpersist()
+        # The upsert itself: only the touched year partitions are replaced.
         (
             self.spark.read.parquet(staged).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(self.current_path)

@@ -10,6 +10,8 @@ their buckets are rewritten; untouched series keep their stored rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ class SummaryStore:
         self.bronze_path = f"{self.folder}/bronze"
         self.summary_path = f"{self.folder}/summary"
         self.runs = 0
+        self.staging_root = f"{self.folder}/staging/{uuid.uuid4().hex}"
 
     def _bronze_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(
@@ -42,8 +45,9 @@ class SummaryStore:
         )
 
     def _write(self, df: DataFrame, path: str, stage: str) -> None:
-        staged = f"{self.folder}/staging/{self.runs:04d}/{stage}"
-        df.write.mode("overwrite").parquet(staged)
+        staged = f"{self.staging_root}/{self.runs:04d}/{stage}"
+        df.write.parquet(staged)
+        # The in-place update: only the buckets present in ``df`` are replaced.
         (
             self.spark.read.parquet(staged).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
@@ -64,8 +68,8 @@ class SummaryStore:
     def apply(self, new_lines: DataFrame) -> DataFrame:
         """Fold newly landed lines in and rewrite only the touched buckets."""
         incoming = self._bronze_bucket(slice_series(new_lines, RETAIL_REQUEST, RETAIL_START))
-        staged = f"{self.folder}/staging/{self.runs:04d}/incoming"
-        incoming.write.mode("overwrite").parquet(staged)
+        staged = f"{self.staging_root}/{self.runs:04d}/incoming"
+        incoming.write.parquet(staged)
         incoming = self.spark.read.parquet(staged)
         # At most ``buckets`` values: safe to broadcast; the semi-join on the
         # partition column prunes untouched buckets when reading.

@@ -64,5 +64,5 @@ def test_live_downloads_from_files(spark, tmp_path):
     landed = [tuple(r) for r in collection.collect_documents_live(sources, landing, str(tmp_path / "store"), timeout=5).collect()]
     assert landed == [("a.pdf", 1, (tmp_path / "a.pdf").as_uri(), 10)]
     assert (tmp_path / "landing" / "a.pdf").read_bytes() == b"%PDF-1.4 a"
-    manifest = spark.read.json(landing + "_manifest").collect()[0]
+    manifest = spark.read.option("recursiveFileLookup", True).json(landing + "_manifest").collect()[0]
     assert (manifest.total_pdfs, manifest.successful) == (2, 1)
