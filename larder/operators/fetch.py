@@ -20,14 +20,13 @@ def _fetch_batches(url_col: str, timeout: float, as_text: bool, delay: float):
         import time
         import urllib.error
         import urllib.request
-        from datetime import datetime, timezone
 
         for pdf in batches:
             fetched, status, ctype, content, error = [], [], [], [], []
             for url in pdf[url_col]:
                 if delay:
                     time.sleep(delay)
-                fetched.append(datetime.now(timezone.utc).replace(tzinfo=None))
+                fetched.append(time.time_ns() // 1000)
                 try:
                     with urllib.request.urlopen(url, timeout=timeout) as resp:
                         body = resp.read()
@@ -46,7 +45,7 @@ def _fetch_batches(url_col: str, timeout: float, as_text: bool, delay: float):
                     content.append(None)
                     error.append(f"{type(exc).__name__}: {exc}")
             yield pdf.assign(
-                fetched_at=pd.Series(fetched, dtype="datetime64[us]"),
+                fetched_at=pd.Series(fetched, dtype="int64"),
                 status=pd.Series(status, dtype="Int32"),
                 content_type=ctype, content=content, error=error,
             )
@@ -64,14 +63,14 @@ def fetch_http(df: DataFrame, url: str = "url", timeout: float = 60.0, paralleli
     stage and requests are not idempotent."""
     payload = T.StringType() if as_text else T.BinaryType()
     schema = T.StructType(df.schema.fields + [
-        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("fetched_at", T.LongType()),
         T.StructField("status", T.IntegerType()),
         T.StructField("content_type", T.StringType()),
         T.StructField("content", payload),
         T.StructField("error", T.StringType()),
     ])
     fetched = df.repartition(parallelism).mapInPandas(_fetch_batches(url, timeout, as_text, delay), schema)
-    return fetched.withColumn("fetched_at", F.to_utc_timestamp(F.col("fetched_at"), "UTC"))
+    return fetched.withColumn("fetched_at", F.timestamp_micros("fetched_at"))
 
 
 def fetch_from_responses(df: DataFrame, responses: DataFrame, url: str = "url", body: str = "body") -> DataFrame:
