@@ -31,7 +31,14 @@ def is_record_name(path: Column) -> Column:
 def parse_record(content: Column) -> Column:
     """The record struct of a file's text; null unless the text is exactly
     one valid JSON object."""
-    parsed = F.from_json(content, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": _CORRUPT,
+        # Standard JSON only: no single-quoted strings, no NaN literals.
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+    }
+    parsed = F.from_json(content, _PARSE_SCHEMA, options)
     trimmed = F.regexp_replace(content, r"^\s+|\s+\z", "")
     whole_object = trimmed.startswith("{") & trimmed.endswith("}")
     return F.when(

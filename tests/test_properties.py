@@ -102,3 +102,19 @@ def test_fetch_http_reports_errors_as_rows(spark, tmp_path):
     got = {r.url.endswith("page.html"): (r.content, r.error is None) for r in fetch_http(urls, parallelism=2).collect()}
     assert got[True] == ("<main>hello</main>", True)
     assert got[False][0] is None and not got[False][1]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from larder.plans import recalls
+
+    d = tables_dir("sf0.01")
+    jobs = [retail.retail_late_lines_job, retail.retail_as_of_job, recalls.recall_landing_lag_job, recalls.recalls_by_month_job]
+    utc = [rows_of_spark(job(spark, d)) for job in jobs]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+        other = [rows_of_spark(job(spark, d)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    for a, b, job in zip(other, utc, jobs):
+        assert_same_rows(a, b, job.__name__)

@@ -42,6 +42,7 @@ def test_bronze_skips_manifests_broken_files_and_missing_urls(spark):
         ("/l/e.JSON", record(url="u3")),
         ("/l/f.json", record(url="u4", full_text="", error="HTTP 500", extra=1)),
         ("/l/g.json", "[1, 2]"),
+        ("/l/h.json", "{'url': 'single quotes'}"),
     ])
     bronze = recalls.recall_bronze(df).select(*recalls.BRONZE_COLUMNS)
     got = sorted(tuple(r) for r in bronze.collect())
@@ -51,7 +52,7 @@ def test_bronze_skips_manifests_broken_files_and_missing_urls(spark):
     ]
     quarantine = {r.path: r.reason for r in recalls.recall_file_quarantine(df).collect()}
     assert quarantine == {"/l/b.json": "malformed", "/l/c.json": "missing_url", "/l/d.json": "missing_url",
-                          "/l/e.JSON": "not_json_name", "/l/g.json": "malformed"}
+                          "/l/e.JSON": "not_json_name", "/l/g.json": "malformed", "/l/h.json": "malformed"}
 
 
 def structured_df(spark, titles=None, texts=None, dates=None):
