@@ -1,7 +1,8 @@
 """Release-by-release upsert of landed observation lines into a table of
 current values, resumable after a stop.
 
-Releases (source files) are applied in landing order, a few per batch. The
+Releases (source files) are applied in landing order, grouped into batches
+of roughly equal line volume (or a fixed number of releases). The
 current-values table is stored as Parquet partitioned by the period's year;
 a batch rewrites only the years it touches (dynamic partition overwrite)
 after staging the merged rows, then records the applied releases in a
@@ -95,22 +96,36 @@ class ReleaseMerge:
             .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(self.current_path)
         )
 
-    def run(self, lines: DataFrame, releases_per_batch: int = 60, max_batches: int | None = None) -> int:
-        """Apply the releases not yet merged, oldest first; stop after
-        ``max_batches`` batches when given. Returns the batches applied."""
-        order = lines.groupBy("source_file").agg(F.min("landed_at").alias("first_landed"))
+    def run(self, lines: DataFrame, releases_per_batch: int | None = None, lines_per_batch: int = 5_000_000,
+            max_batches: int | None = None) -> int:
+        """Apply the releases not yet merged, oldest first, in batches of up
+        to ``releases_per_batch`` releases or, by default, of releases adding
+        up to about ``lines_per_batch`` lines; stop after ``max_batches``
+        batches when given. Returns the batches applied."""
+        order = lines.groupBy("source_file").agg(
+            F.min("landed_at").alias("first_landed"), F.count(F.lit(1)).alias("lines")
+        )
         done = self.applied()
         pending = [
-            r.source_file
-            for r in order.orderBy("first_landed", "source_file").select("source_file").collect()
+            (r.source_file, r.lines)
+            for r in order.orderBy("first_landed", "source_file").collect()
             if r.source_file not in done
         ]
+        groups, current, size = [], [], 0
+        for name, n in pending:
+            full = len(current) >= releases_per_batch if releases_per_batch else size + n > lines_per_batch
+            if current and full:
+                groups.append(current)
+                current, size = [], 0
+            current.append(name)
+            size += n
+        if current:
+            groups.append(current)
         batches = 0
-        for start in range(0, len(pending), releases_per_batch):
+        for batch in groups:
             if max_batches is not None and batches >= max_batches:
                 break
-            batch = pending[start:start + releases_per_batch]
-            batch_id = f"b{len(done) + start:08d}"
+            batch_id = f"b{len(done) + batches:08d}"
             self._apply(lines.filter(F.col("source_file").isin(batch)), batch_id)
             self.spark.createDataFrame([(f,) for f in batch], "source_file string").write.mode("append").parquet(self.progress_path)
             batches += 1
