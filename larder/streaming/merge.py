@@ -71,18 +71,24 @@ class ReleaseMerge:
         )
 
     def _apply(self, lines: DataFrame, batch_id: str) -> None:
-        incoming = self._condense(lines).withColumn("year", F.substring("TIME_PERIOD", 1, 4)).persist()
+        incoming = self._condense(lines).withColumn("year", F.substring("TIME_PERIOD", 1, 4))
+        if not self._exists(self.current_path):
+            # First batch: nothing stored to merge with, so no staging either.
+            first = incoming.select(
+                *self.keys, "best.OBS_VALUE", *[f"best.{c}" for c in self.carry], "best.landed_at", "seen", "year"
+            )
+            first.write.partitionBy("year").parquet(self.current_path)
+            return
+        incoming = incoming.persist()
         try:
-            parts = incoming
-            if self._exists(self.current_path):
-                # Years are bounded by the calendar, so broadcasting them is
-                # safe; the semi-join on the partition column lets dynamic
-                # partition pruning skip the untouched year folders.
-                years = F.broadcast(incoming.select("year").distinct())
-                stored = self._stored().join(years, "year", "left_semi")
-                parts = stored.select(
-                    *self.keys, F.struct("landed_at", "OBS_VALUE", *self.carry).alias("best"), "seen", "year"
-                ).unionByName(incoming)
+            # Years are bounded by the calendar, so broadcasting them is
+            # safe; the semi-join on the partition column lets dynamic
+            # partition pruning skip the untouched year folders.
+            years = F.broadcast(incoming.select("year").distinct())
+            stored = self._stored().join(years, "year", "left_semi")
+            parts = stored.select(
+                *self.keys, F.struct("landed_at", "OBS_VALUE", *self.carry).alias("best"), "seen", "year"
+            ).unionByName(incoming)
             merged = parts.groupBy(*self.keys, "year").agg(
                 F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")
             ).select(*self.keys, "best.OBS_VALUE", *[f"best.{c}" for c in self.carry], "best.landed_at", "seen", "year")
