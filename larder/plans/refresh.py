@@ -7,6 +7,8 @@ each table is written, so checking adds no pass over the data."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import cpi, recalls, reports, retail
@@ -15,13 +17,29 @@ from larder.sources.tables import TableStore
 
 def refresh_all(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
     """Build bronze, silver and gold for the four feeds, each dataset from
-    the stored tables it depends on; return the rule report."""
-    retail_bronze = retail.retail_bronze_ingest_job(spark, tables_dir, store)
-    retail.save_summary(store, retail.save_turnover(store, retail_bronze))
-    cpi_bronze = cpi.cpi_bronze_ingest_job(spark, tables_dir, store)
-    cpi.save_inflation(store, cpi.save_index(store, cpi_bronze))
-    recalls.save_recalls(store, recalls.recall_bronze_ingest_job(spark, tables_dir, store))
-    reports.save_documents(store, reports.report_bronze_ingest_job(spark, tables_dir, store))
+    the stored tables it depends on; return the rule report.
+
+    The feeds do not depend on each other, so their chains run side by side
+    (one thread each submits its jobs); within a chain every dataset is
+    written before the next one reads it."""
+    def retail_chain():
+        bronze = retail.retail_bronze_ingest_job(spark, tables_dir, store)
+        retail.save_summary(store, retail.save_turnover(store, bronze))
+
+    def cpi_chain():
+        bronze = cpi.cpi_bronze_ingest_job(spark, tables_dir, store)
+        cpi.save_inflation(store, cpi.save_index(store, bronze))
+
+    def recall_chain():
+        recalls.save_recalls(store, recalls.recall_bronze_ingest_job(spark, tables_dir, store))
+
+    def report_chain():
+        reports.save_documents(store, reports.report_bronze_ingest_job(spark, tables_dir, store))
+
+    chains = [retail_chain, cpi_chain, recall_chain, report_chain]
+    with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+        for future in [pool.submit(chain) for chain in chains]:
+            future.result()
     return store.quality_report()
 
 
