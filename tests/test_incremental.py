@@ -87,3 +87,24 @@ def test_report_stream_equals_bronze(spark, tmp_path):
     out = out.withColumn("path", F.concat(F.lit("/"), F.expr(f"substring(path, {len('file:' + landing) + 2})")))
     expected = reports.report_bronze(files)
     assert_same_rows(rows_of_spark(out), rows_of_spark(expected), "report stream")
+
+
+def test_folder_reads_equal_table_rows(spark, tmp_path):
+    from larder.sources.binary import read_binary_files
+    from larder.sources.records import read_record_files
+
+    recall_rows = recalls.recall_files(spark, tables_dir("odd"))
+    report_rows = reports.report_files(spark, tables_dir("odd"))
+    landing = str(tmp_path / "landing")
+    _land(recall_rows, landing)
+    _land(report_rows, landing)
+    from_folder = _restore(
+        recalls.recall_bronze(read_record_files(spark, landing)).select(*recalls.BRONZE_COLUMNS), "source_file", landing
+    )
+    expected = recalls.recall_bronze(recall_rows).select(*recalls.BRONZE_COLUMNS)
+    assert_same_rows(rows_of_spark(from_folder), rows_of_spark(expected), "records")
+    reports_from_folder = reports.report_bronze(read_binary_files(spark, landing))
+    reports_from_folder = reports_from_folder.withColumn(
+        "path", F.concat(F.lit("/"), F.expr(f"substring(path, {len('file:' + landing) + 2})"))
+    )
+    assert_same_rows(rows_of_spark(reports_from_folder), rows_of_spark(reports.report_bronze(report_rows)), "reports")
