@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+ARROW_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession, rows: int) -> None:
+    """Lower (never raise) the session's Arrow batch size, so that Python
+    workers parsing large pages or files hold a bounded amount of data."""
+    current = int(spark.conf.get(ARROW_BATCH_KEY, "10000"))
+    if current <= 0 or current > rows:
+        spark.conf.set(ARROW_BATCH_KEY, str(rows))
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import is_landable_slug, resolve_href, url_slug
 from larder.operators.fetch import fetch_from_responses
 from larder.operators.html import html_detail, html_links
-from larder.operators.spread import spread_for_python
+from larder.operators.spread import limit_arrow_batches, spread_for_python
 from larder.session import checkpoint_root, work_dir
 from larder.sources.landing import manifest_folder, new_run_folder, write_files, write_manifest
 from larder.sources.raw import raw_table
@@ -25,6 +25,8 @@ LISTING_PATH = "/food-recalls/recalls"
 PAGE_SIZE = 100
 MAX_PAGES = 20
 LINK_COLUMNS = ["site", "page", "pos", "url", "title"]
+# Rows per Arrow batch when parsing pages (tens of KB each).
+HTML_BATCH_ROWS = 1000
 RECORD_COLUMNS = ["slug", "url", "title", "full_text", "publication_date", "failed"]
 
 
@@ -46,6 +48,7 @@ def listing_links(listing_pages: DataFrame, needle: str = RECALL_LINK) -> DataFr
     De-duplication happens inside each page's link array, so no shuffle is
     needed: the links are sorted by (url, position), the first of each url
     is kept, and the survivors are sorted back into document order."""
+    limit_arrow_batches(listing_pages.sparkSession, HTML_BATCH_ROWS)
     pages = spread_for_python(unique_pages(listing_pages).filter(_ok_page(F.col("status"), F.col("html"))))
     links = pages.select(
         "site", "page",
@@ -113,6 +116,7 @@ def listing_cutoff(listing_pages: DataFrame, links: DataFrame, page_size: int =
 def notice_detail_extract(notice_pages: DataFrame) -> DataFrame:
     """Main text and publication date of every notice page fetched with
     status 200 and html."""
+    limit_arrow_batches(notice_pages.sparkSession, HTML_BATCH_ROWS)
     ok = spread_for_python(notice_pages.filter(_ok_page(F.col("status"), F.col("html"))))
     return ok.select("url", html_detail(F.col("html")).alias("d")).select("url", "d.full_text", "d.publication_date")
 

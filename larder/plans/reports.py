@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import basename
 from larder.operators.pdf import pdf_pages
-from larder.operators.spread import spread_for_python
+from larder.operators.spread import limit_arrow_batches, spread_for_python
 from larder.sources.binary import has_pdf_header, has_pdf_trailer, is_report_name
 from larder.sources.raw import raw_table
 from larder.sources.tables import TableStore
@@ -92,13 +92,6 @@ def report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_table(spark, tables_dir, "report_files")
 
 
-def limit_arrow_batches(spark: SparkSession, rows: int = PDF_BATCH_ROWS) -> None:
-    """Lower the session's Arrow batch size so large files stay in small batches."""
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current <= 0 or current > rows:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
-
-
 def report_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     store = store or TableStore.for_job(spark, "report_bronze_ingest")
     return store.save(
@@ -108,7 +101,7 @@ def report_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableS
 
 
 def save_documents(store: TableStore, bronze: DataFrame) -> DataFrame:
-    limit_arrow_batches(store.spark)
+    limit_arrow_batches(store.spark, PDF_BATCH_ROWS)
     return store.save(grocery_documents(bronze), "grocery_documents", DOCUMENTS_COMMENT, DOCUMENT_RULES)
 
 
@@ -119,7 +112,7 @@ def grocery_documents_job(spark: SparkSession, tables_dir: str, store: TableStor
 
 
 def report_page_counts_job(spark, tables_dir):
-    limit_arrow_batches(spark)
+    limit_arrow_batches(spark, PDF_BATCH_ROWS)
     return report_page_counts(report_bronze(report_files(spark, tables_dir)))
 
 
