@@ -108,3 +108,25 @@ def test_folder_reads_equal_table_rows(spark, tmp_path):
         "path", F.concat(F.lit("/"), F.expr(f"substring(path, {len('file:' + landing) + 2})"))
     )
     assert_same_rows(rows_of_spark(reports_from_folder), rows_of_spark(reports.report_bronze(report_rows)), "reports")
+
+
+def test_stream_takes_late_files_with_old_modification_times(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "bronze", "ckpt"))
+    os.makedirs(landing)
+
+    def land(name, url, when):
+        path = os.path.join(landing, name)
+        with open(path, "w", encoding="utf-8") as fh:
+            json.dump({"url": url, "title": "t", "full_text": "x"}, fh)
+        ts = dt.datetime(*when, tzinfo=dt.timezone.utc).timestamp()
+        os.utime(path, (ts, ts))
+
+    land("a.json", "u-a", (2025, 6, 1))
+    land("b.json", "u-b", (2025, 6, 2))
+    ingest_recall_files(spark, landing, table, ckpt)
+    land("old.json", "u-old", (2020, 1, 1))
+    urls = sorted(r.url for r in ingest_recall_files(spark, landing, table, ckpt).collect())
+    assert urls == ["u-a", "u-b", "u-old"]
