@@ -144,10 +144,13 @@ def crawl_records(cutoff_links: DataFrame, notice_pages: DataFrame) -> DataFrame
 def record_json(url: Column, title: Column, full_text: Column, publication_date: Column, error: Column) -> Column:
     """The landed JSON text of a record: absent fields omitted, non-ASCII
     characters kept as they are."""
-    return F.to_json(F.struct(
-        url.alias("url"), title.alias("title"), full_text.alias("full_text"),
-        publication_date.alias("publication_date"), error.alias("error"),
-    ))
+    return F.to_json(
+        F.struct(
+            url.alias("url"), title.alias("title"), full_text.alias("full_text"),
+            publication_date.alias("publication_date"), error.alias("error"),
+        ),
+        {"ignoreNullFields": "true"},
+    )
 
 
 def landed_records(records: DataFrame) -> DataFrame:
