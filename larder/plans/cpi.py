@@ -177,7 +177,7 @@ def current_values(lines: DataFrame) -> DataFrame:
     return cpi_bronze(lines.select(*OBSERVATION_KEY, "landed_at", "OBS_VALUE"))
 
 
-def index_from_tables(spark, tables_dir):
+def index_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return food_price_index(current_values(cpi_lines(spark, tables_dir)))
 
 
@@ -209,27 +209,27 @@ def food_inflation_yoy_job(spark: SparkSession, tables_dir: str, store: TableSto
     return save_inflation(store, index_from_tables(spark, tables_dir))
 
 
-def food_inflation_calendar_job(spark, tables_dir):
+def food_inflation_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return food_inflation_calendar(index_from_tables(spark, tables_dir))
 
 
-def cpi_quarter_change_job(spark, tables_dir):
+def cpi_quarter_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cpi_quarter_change(index_from_tables(spark, tables_dir))
 
 
-def inflation_state_spread_job(spark, tables_dir):
+def inflation_state_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inflation_state_spread(food_inflation_yoy(index_from_tables(spark, tables_dir)))
 
 
-def food_vs_headline_inflation_job(spark, tables_dir):
+def food_vs_headline_inflation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return food_vs_headline_inflation(food_inflation_yoy(index_from_tables(spark, tables_dir)))
 
 
-def cpi_series_coverage_job(spark, tables_dir):
+def cpi_series_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cpi_series_coverage(cpi_lines(spark, tables_dir))
 
 
-def cpi_observation_revisions_job(spark, tables_dir):
+def cpi_observation_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cpi_observation_revisions(cpi_lines(spark, tables_dir))
 
 

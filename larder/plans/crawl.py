@@ -258,15 +258,15 @@ def crawl_fetch_outcomes(cutoff_links: DataFrame, notice_pages: DataFrame) -> Da
 
 # ---------------------------------------------------------------- jobs over a table folder
 
-def listing_pages_table(spark, tables_dir):
+def listing_pages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_table(spark, tables_dir, "listing_pages")
 
 
-def notice_pages_table(spark, tables_dir):
+def notice_pages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_table(spark, tables_dir, "notice_pages")
 
 
-def cutoff_from_tables(spark, tables_dir):
+def cutoff_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept links and site outcomes; pages are parsed once, the links
     checkpointed to the session's checkpoint folder."""
     checkpoint_root(spark)
@@ -274,7 +274,7 @@ def cutoff_from_tables(spark, tables_dir):
     return listing_cutoff(pages, listing_links(pages).checkpoint())
 
 
-def listing_links_job(spark, tables_dir):
+def listing_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_links(listing_pages_table(spark, tables_dir))
 
 
@@ -286,7 +286,7 @@ def listing_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept
 
 
-def notice_detail_extract_job(spark, tables_dir):
+def notice_detail_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notice_detail_extract(notice_pages_table(spark, tables_dir))
 
 
@@ -297,29 +297,29 @@ def collect_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def crawl_records_from_tables(spark, tables_dir):
+def crawl_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept, _ = cutoff_from_tables(spark, tables_dir)
     return crawl_records(kept, notice_pages_table(spark, tables_dir))
 
 
-def notice_records_export_job(spark, tables_dir):
+def notice_records_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = landed_records(crawl_records_from_tables(spark, tables_dir))
     payload = record_json(F.col("url"), F.col("title"), F.col("full_text"), F.col("publication_date"), F.col("error"))
     return landed.select("slug", payload.alias("json"))
 
 
-def scrape_manifest_job(spark, tables_dir):
+def scrape_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept, sites = cutoff_from_tables(spark, tables_dir)
     return scrape_manifest(crawl_records(kept, notice_pages_table(spark, tables_dir)), sites)
 
 
-def cross_page_duplicate_links_job(spark, tables_dir):
+def cross_page_duplicate_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cross_page_duplicate_links(cutoff_from_tables(spark, tables_dir)[0])
 
 
-def slug_collisions_job(spark, tables_dir):
+def slug_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slug_collisions(cutoff_from_tables(spark, tables_dir)[0])
 
 
-def crawl_fetch_outcomes_job(spark, tables_dir):
+def crawl_fetch_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl_fetch_outcomes(cutoff_from_tables(spark, tables_dir)[0], notice_pages_table(spark, tables_dir))

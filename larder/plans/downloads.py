@@ -107,11 +107,11 @@ def document_sources_validation(sources: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a table folder
 
-def sources_table(spark, tables_dir):
+def sources_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_table(spark, tables_dir, "document_sources")
 
 
-def responses_table(spark, tables_dir):
+def responses_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_table(spark, tables_dir, "download_responses")
 
 
@@ -120,13 +120,13 @@ def collect_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collect_documents(sources_table(spark, tables_dir), responses_table(spark, tables_dir), f"{folder}/landing", f"{folder}/store")
 
 
-def download_manifest_job(spark, tables_dir):
+def download_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return download_manifest(download_outcomes(sources_table(spark, tables_dir), responses_table(spark, tables_dir)))
 
 
-def download_failures_by_host_job(spark, tables_dir):
+def download_failures_by_host_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return download_failures_by_host(sources_table(spark, tables_dir), responses_table(spark, tables_dir))
 
 
-def document_sources_validation_job(spark, tables_dir):
+def document_sources_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return document_sources_validation(sources_table(spark, tables_dir))

@@ -188,11 +188,11 @@ def recall_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_table(spark, tables_dir, "recall_files")
 
 
-def bronze_from_tables(spark, tables_dir):
+def bronze_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recall_bronze(recall_files(spark, tables_dir))
 
 
-def latest_recalls_from_tables(spark, tables_dir):
+def latest_recalls_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structured notices, one per url (the latest landed record)."""
     return food_recalls(recall_latest_notice(bronze_from_tables(spark, tables_dir)))
 
@@ -213,43 +213,43 @@ def food_recalls_job(spark: SparkSession, tables_dir: str, store: TableStore | N
     return save_recalls(store, bronze_from_tables(spark, tables_dir))
 
 
-def recall_latest_notice_job(spark, tables_dir):
+def recall_latest_notice_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recall_latest_notice(bronze_from_tables(spark, tables_dir))
 
 
-def recall_notice_changes_job(spark, tables_dir):
+def recall_notice_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recall_notice_changes(bronze_from_tables(spark, tables_dir))
 
 
-def recall_state_tags_job(spark, tables_dir):
+def recall_state_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recall_state_tags(food_recalls(bronze_from_tables(spark, tables_dir)))
 
 
-def recalls_by_month_job(spark, tables_dir):
+def recalls_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recalls_by_month(latest_recalls_from_tables(spark, tables_dir))
 
 
-def recalls_by_state_month_job(spark, tables_dir):
+def recalls_by_state_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recalls_by_state_month(recall_state_tags(latest_recalls_from_tables(spark, tables_dir)))
 
 
-def recall_company_counts_job(spark, tables_dir):
+def recall_company_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recall_company_counts(latest_recalls_from_tables(spark, tables_dir))
 
 
-def recall_landing_lag_job(spark, tables_dir):
+def recall_landing_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recall_landing_lag(recall_latest_notice(bronze_from_tables(spark, tables_dir)))
 
 
-def recall_company_distinct_approx_job(spark, tables_dir):
+def recall_company_distinct_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recall_company_distinct_approx(food_recalls(bronze_from_tables(spark, tables_dir)))
 
 
-def recall_hazard_extract_job(spark, tables_dir):
+def recall_hazard_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recall_hazard_extract(food_recalls(bronze_from_tables(spark, tables_dir)))
 
 
-def recall_title_split_audit_job(spark, tables_dir):
+def recall_title_split_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recall_title_split_audit(food_recalls(bronze_from_tables(spark, tables_dir)))
 
 

@@ -111,10 +111,10 @@ def grocery_documents_job(spark: SparkSession, tables_dir: str, store: TableStor
     return save_documents(store, report_bronze(report_files(spark, tables_dir)))
 
 
-def report_page_counts_job(spark, tables_dir):
+def report_page_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     limit_arrow_batches(spark, PDF_BATCH_ROWS)
     return report_page_counts(report_bronze(report_files(spark, tables_dir)))
 
 
-def report_file_inventory_job(spark, tables_dir):
+def report_file_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_file_inventory(report_files(spark, tables_dir))

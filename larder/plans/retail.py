@@ -364,55 +364,55 @@ def retail_summary_job(spark: SparkSession, tables_dir: str, store: TableStore |
     return save_summary(store, turnover_from_tables(spark, tables_dir))
 
 
-def retail_summary_calendar_job(spark, tables_dir):
+def retail_summary_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_summary_calendar(turnover_from_tables(spark, tables_dir))
 
 
-def retail_quarterly_turnover_job(spark, tables_dir):
+def retail_quarterly_turnover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_quarterly_turnover(turnover_from_tables(spark, tables_dir))
 
 
-def retail_annual_turnover_job(spark, tables_dir):
+def retail_annual_turnover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_annual_turnover(turnover_from_tables(spark, tables_dir))
 
 
-def retail_state_share_job(spark, tables_dir):
+def retail_state_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_state_share(turnover_from_tables(spark, tables_dir))
 
 
-def retail_industry_mix_job(spark, tables_dir):
+def retail_industry_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_industry_mix(turnover_from_tables(spark, tables_dir))
 
 
-def retail_growth_leaders_job(spark, tables_dir):
+def retail_growth_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_growth_leaders(retail_summary(turnover_from_tables(spark, tables_dir)))
 
 
-def retail_series_coverage_job(spark, tables_dir):
+def retail_series_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_series_coverage(retail_lines(spark, tables_dir))
 
 
-def retail_late_lines_job(spark, tables_dir):
+def retail_late_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_late_lines(retail_lines(spark, tables_dir))
 
 
-def active_series_approx_job(spark, tables_dir):
+def active_series_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active_series_approx(retail_lines(spark, tables_dir))
 
 
-def retail_as_of_job(spark, tables_dir):
+def retail_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_as_of(retail_lines(spark, tables_dir))
 
 
-def observation_revisions_job(spark, tables_dir):
+def observation_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return observation_revisions(retail_lines(spark, tables_dir))
 
 
-def seasonal_factors_job(spark, tables_dir):
+def seasonal_factors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasonal_factors(retail_merged(retail_lines(spark, tables_dir)))
 
 
-def turnover_quantiles_approx_job(spark, tables_dir):
+def turnover_quantiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return turnover_quantiles_approx(retail_merged(retail_lines(spark, tables_dir)))
 
 
