@@ -67,6 +67,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can read."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def local_path(path: str) -> str:
     """A ``file:`` URI as a plain path (other paths unchanged)."""
     return path[len("file:"):] if path.startswith("file:") else path

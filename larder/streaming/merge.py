@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.session import path_exists
+
 NULL_VALUE = "\u0000null"
 
 
@@ -35,10 +37,7 @@ class ReleaseMerge:
 
     # -- stored state -------------------------------------------------------
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return path_exists(self.spark, path)
 
     def applied(self) -> set[str]:
         """Releases already merged (a small set of file names)."""
