@@ -46,9 +46,12 @@ class ReleaseMerge:
         return {r.source_file for r in self.spark.read.parquet(self.progress_path).select("source_file").collect()}
 
     def _stored(self) -> DataFrame:
-        """The stored table; the year partition stays text (no type inference)."""
+        """The stored table; the year partition stays text (no type inference).
+        Empty until the first batch is applied."""
         text = ", ".join(f"`{c}` string" for c in self.keys + ["OBS_VALUE"] + self.carry)
         schema = f"{text}, landed_at timestamp, seen array<string>, year string"
+        if not self._exists(self.current_path):
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.current_path)
 
     def current(self) -> DataFrame:
