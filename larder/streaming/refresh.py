@@ -19,6 +19,7 @@ from larder.codes import INDUSTRIES, STATES
 from larder.functions.codes import decode
 from larder.plans.observations import current_lines, slice_series
 from larder.plans.retail import OBSERVATION_KEY, RETAIL_REQUEST, RETAIL_START, retail_summary, retail_turnover
+from larder.session import path_exists
 
 BUCKETS = 64
 
@@ -82,4 +83,9 @@ class SummaryStore:
         return self.summary()
 
     def summary(self) -> DataFrame:
+        """The stored summary; empty before the first build."""
+        if not path_exists(self.spark, self.summary_path):
+            schema = ("state string, industry string, month date, turnover_millions double, year int, quarter int, "
+                      "turnover_3m_avg double, turnover_12m_avg double, yoy_growth_pct double")
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self.summary_path).drop("bucket")

@@ -130,3 +130,17 @@ def test_stream_takes_late_files_with_old_modification_times(spark, tmp_path):
     land("old.json", "u-old", (2020, 1, 1))
     urls = sorted(r.url for r in ingest_recall_files(spark, landing, table, ckpt).collect())
     assert urls == ["u-a", "u-b", "u-old"]
+
+
+def test_incremental_jobs_start_empty(spark, tmp_path):
+    lines = retail.retail_lines(spark, tables_dir("sf0.001")).filter(F.lit(False))
+    merge = ReleaseMerge(spark, str(tmp_path / "merge"), retail.OBSERVATION_KEY)
+    assert merge.run(lines) == 0 and merge.current().count() == 0
+    assert "revisions" in merge.current().columns
+    store = SummaryStore(spark, str(tmp_path / "summary"))
+    assert store.summary().columns[-1] == "yoy_growth_pct" and store.summary().count() == 0
+    os.makedirs(tmp_path / "landing")
+    bronze = ingest_recall_files(spark, str(tmp_path / "landing"), str(tmp_path / "b"), str(tmp_path / "c"))
+    assert bronze.count() == 0 and bronze.columns == recalls.BRONZE_COLUMNS
+    weekly = weekly_recall_counts(spark, str(tmp_path / "landing"), str(tmp_path / "w"), str(tmp_path / "wc"))
+    assert weekly.count() == 0
