@@ -1,7 +1,6 @@
-"""DuckDB statements stating what the recall and audit queries return."""
+"""DuckDB statements stating what the recall queries return."""
 
-from larder.codes import CPI_INDEXES, INDUSTRIES, STATE_ABBREVIATIONS, STATES
-from larder.plans.sql_text import decode_sql, quoted, valid_month_sql, valid_quarter_sql
+from larder.codes import STATE_ABBREVIATIONS
 
 RECALL_BRONZE_CTE = """
 recall_bronze AS (
@@ -32,7 +31,6 @@ food_recalls AS (
   FROM {{source}})"""
 
 
-
 def food_recalls_cte(source: str) -> str:
     return FOOD_RECALLS_CTE.replace("{source}", source)
 
@@ -113,50 +111,6 @@ SELECT path, length,
        WHEN json_extract_string(content, '$.url') IS NULL THEN 'missing_url' END AS reason
 FROM files WHERE NOT starts_with(name, '_') AND reason IS NOT NULL"""
 
-CODE_DECODE_AUDIT_SQL = f"""
-WITH codes AS (
-  SELECT 'REGION' AS dimension, REGION AS code FROM retail_obs
-  UNION ALL SELECT 'INDUSTRY', INDUSTRY FROM retail_obs
-  UNION ALL SELECT 'REGION', REGION FROM cpi_obs
-  UNION ALL SELECT 'INDEX', "INDEX" FROM cpi_obs)
-SELECT dimension, code,
-  CASE dimension WHEN 'REGION' THEN {decode_sql('code', STATES)} WHEN 'INDUSTRY' THEN {decode_sql('code', INDUSTRIES)}
-       ELSE {decode_sql('code', CPI_INDEXES)} END AS label,
-  CASE dimension WHEN 'REGION' THEN COALESCE(code IN ({quoted(STATES)}), false)
-       WHEN 'INDUSTRY' THEN COALESCE(code IN ({quoted(INDUSTRIES)}), false)
-       ELSE COALESCE(code IN ({quoted(CPI_INDEXES)}), false) END AS known,
-  COUNT(*) AS lines
-FROM codes GROUP BY dimension, code"""
-
-PERIOD_PARSE_AUDIT_SQL = f"""
-SELECT 'retail_obs' AS source, TIME_PERIOD AS time_period, COUNT(*) AS lines,
-       COUNT(DISTINCT (MEASURE, INDUSTRY, TSEST, REGION)) AS series
-FROM retail_obs WHERE NOT {valid_month_sql('TIME_PERIOD')} GROUP BY TIME_PERIOD
-UNION ALL
-SELECT 'cpi_obs', TIME_PERIOD, COUNT(*), COUNT(DISTINCT ("INDEX", REGION))
-FROM cpi_obs WHERE NOT {valid_quarter_sql('TIME_PERIOD')} GROUP BY TIME_PERIOD"""
-
-DUPLICATE_OBSERVATIONS_SQL = """
-WITH r AS (SELECT source_file, COUNT(*) AS lines, COUNT(DISTINCT r) AS distinct_lines FROM retail_obs r GROUP BY source_file),
-     c AS (SELECT source_file, COUNT(*) AS lines, COUNT(DISTINCT c) AS distinct_lines FROM cpi_obs c GROUP BY source_file)
-SELECT 'retail_obs' AS source, source_file, lines, distinct_lines, lines - distinct_lines AS extra_lines FROM r WHERE lines > distinct_lines
-UNION ALL
-SELECT 'cpi_obs', source_file, lines, distinct_lines, lines - distinct_lines FROM c WHERE lines > distinct_lines"""
-
-DOWNLOAD_FAILURES_BY_HOST_SQL = """
-SELECT CASE WHEN strpos(s.url, '://') > 0 THEN split_part(substr(s.url, strpos(s.url, '://') + 3), '/', 1) END AS host,
-       CASE WHEN r.url IS NULL THEN 'no_response' WHEN r.status <> 200 THEN 'http_error'
-            WHEN NOT COALESCE(starts_with(hex(r.body), '255044462D'), false) THEN 'not_pdf' ELSE 'ok' END AS kind,
-       COUNT(*) AS sources
-FROM document_sources s LEFT JOIN download_responses r ON s.url = r.url GROUP BY ALL"""
-
-DOCUMENT_SOURCES_VALIDATION_SQL = """
-SELECT pos, filename, url,
-       NOT COALESCE(regexp_matches(url, '^https?://[^/]'), false) AS bad_url,
-       description IS NULL OR regexp_full_match(description, '\\s*') AS missing_description,
-       COUNT(*) OVER (PARTITION BY filename) - 1 AS shared_filename,
-       filename IN ('', '.', '..') OR contains(filename, '/') OR NOT ends_with(lower(filename), '.pdf') AS bad_name
-FROM document_sources"""
 
 RECALL_WEEKLY_COUNTS_SQL = f"""
 WITH {RECALL_BRONZE_CTE}, {food_recalls_cte('recall_bronze')}
@@ -164,26 +118,6 @@ SELECT date_trunc('week', recall_date)::DATE AS week_start, COUNT(*) AS records,
        COUNT(*) FILTER (WHERE affected_states <> '') AS with_states
 FROM food_recalls WHERE recall_date IS NOT NULL GROUP BY ALL"""
 
-REPORT_BRONZE_SQL = """
-SELECT path, regexp_extract(path, '[^/]*$') AS filename, length, modificationTime AS modified_at, content
-FROM report_files
-WHERE ends_with(regexp_extract(path, '[^/]*$'), '.pdf') AND NOT starts_with(regexp_extract(path, '[^/]*$'), '_') AND length > 0"""
-
-REPORT_FILE_INVENTORY_SQL = """
-SELECT path, regexp_extract(path, '[^/]*$') AS filename, length,
-       ends_with(regexp_extract(path, '[^/]*$'), '.pdf') AND NOT starts_with(regexp_extract(path, '[^/]*$'), '_') AND length > 0 AS scanned,
-       COALESCE(starts_with(hex(content), '255044462D'), false) AS pdf_header,
-       COALESCE(contains(hex(CASE WHEN octet_length(content) > 1024 THEN content[octet_length(content) - 1023:] ELSE content END), '2525454F46'), false) AS pdf_trailer
-FROM report_files"""
-
-COLLECT_DOCUMENTS_SQL = """
-WITH ok AS (
-  SELECT s.pos, s.filename, s.url, octet_length(r.body) AS size_bytes
-  FROM document_sources s JOIN download_responses r ON s.url = r.url
-  WHERE r.status = 200 AND r.body IS NOT NULL
-    AND s.filename NOT IN ('', '.', '..') AND NOT contains(s.filename, '/'))
-SELECT filename, pos, url, size_bytes FROM ok
-QUALIFY row_number() OVER (PARTITION BY filename ORDER BY pos DESC) = 1"""
 
 RECALL_LANDING_LAG_SQL = f"""
 WITH {RECALL_BRONZE_CTE}, {LATEST_CTE},

@@ -5,7 +5,21 @@ from __future__ import annotations
 
 import pytest
 
-from larder.plans import audits, cpi, deflated, cpi_sql, downloads, recalls, recalls_sql, reports, retail, retail_sql
+from larder.plans import (
+    audits,
+    audits_sql,
+    cpi,
+    cpi_sql,
+    deflated,
+    downloads,
+    downloads_sql,
+    recalls,
+    recalls_sql,
+    reports,
+    reports_sql,
+    retail,
+    retail_sql,
+)
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import SCALES, duck_for, tables_dir
 
@@ -69,17 +83,17 @@ CASES = {
     "recall_title_split_audit": (recalls.recall_title_split_audit_job, recalls_sql.RECALL_TITLE_SPLIT_AUDIT_SQL),
     "recall_notice_changes": (recalls.recall_notice_changes_job, recalls_sql.RECALL_NOTICE_CHANGES_SQL),
     "recall_file_quarantine": (lambda s, d: recalls.recall_file_quarantine(recalls.recall_files(s, d)), recalls_sql.RECALL_FILE_QUARANTINE_SQL),
-    "code_decode_audit": (audits.code_decode_audit_job, recalls_sql.CODE_DECODE_AUDIT_SQL),
-    "period_parse_audit": (audits.period_parse_audit_job, recalls_sql.PERIOD_PARSE_AUDIT_SQL),
-    "duplicate_observations": (audits.duplicate_observations_job, recalls_sql.DUPLICATE_OBSERVATIONS_SQL),
-    "report_bronze": (lambda s, d: reports.report_bronze(reports.report_files(s, d)), recalls_sql.REPORT_BRONZE_SQL),
-    "report_file_inventory": (reports.report_file_inventory_job, recalls_sql.REPORT_FILE_INVENTORY_SQL),
+    "code_decode_audit": (audits.code_decode_audit_job, audits_sql.CODE_DECODE_AUDIT_SQL),
+    "period_parse_audit": (audits.period_parse_audit_job, audits_sql.PERIOD_PARSE_AUDIT_SQL),
+    "duplicate_observations": (audits.duplicate_observations_job, audits_sql.DUPLICATE_OBSERVATIONS_SQL),
+    "report_bronze": (lambda s, d: reports.report_bronze(reports.report_files(s, d)), reports_sql.REPORT_BRONZE_SQL),
+    "report_file_inventory": (reports.report_file_inventory_job, reports_sql.REPORT_FILE_INVENTORY_SQL),
     "landed_downloads": (
         lambda s, d: downloads.landed_downloads(downloads.download_outcomes(downloads.sources_table(s, d), downloads.responses_table(s, d))).drop("content"),
-        recalls_sql.COLLECT_DOCUMENTS_SQL,
+        downloads_sql.COLLECT_DOCUMENTS_SQL,
     ),
-    "download_failures_by_host": (downloads.download_failures_by_host_job, recalls_sql.DOWNLOAD_FAILURES_BY_HOST_SQL),
-    "document_sources_validation": (downloads.document_sources_validation_job, recalls_sql.DOCUMENT_SOURCES_VALIDATION_SQL),
+    "download_failures_by_host": (downloads.download_failures_by_host_job, downloads_sql.DOWNLOAD_FAILURES_BY_HOST_SQL),
+    "document_sources_validation": (downloads.document_sources_validation_job, downloads_sql.DOCUMENT_SOURCES_VALIDATION_SQL),
 }
 
 
