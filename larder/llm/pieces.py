@@ -7,8 +7,10 @@ space, and its tokens are those of its pieces in order.
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import regex
@@ -53,9 +55,13 @@ class PieceTable:
 
     def _learn(self) -> None:
         if self.pending:
-            found = self.encode(self.pending)
+            gc.disable()  # many small lists at once, none of them in a cycle
+            try:
+                found = self.encode(self.pending)
+            finally:
+                gc.enable()
             counts = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum()))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))
             self.ids, self.counts = np.concatenate([self.ids, flat]), np.concatenate([self.counts, counts])
             self.size += len(found)
             self.pending.clear()
