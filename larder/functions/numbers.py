@@ -5,11 +5,11 @@ rounding half away from zero to two places works on the exact value rather
 than on binary floating-point error.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # A finite decimal number, optionally signed, optionally with an exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Decimal type used for exact arithmetic on measures.
 EXACT = "decimal(24,6)"
@@ -34,8 +34,10 @@ def is_finite_number(text: Column) -> Column:
 
 
 def exact(value: Column) -> Column:
-    """A double as an exact decimal (its shortest decimal form)."""
-    return value.try_cast(EXACT)
+    """A double as an exact decimal (its shortest decimal form); null when the
+    decimal type can't hold it, so that no digit is ever dropped."""
+    decimal = value.try_cast(EXACT)
+    return F.when(decimal.cast("double") == value, decimal)
 
 
 def round2(value: Column) -> Column:
@@ -55,15 +57,30 @@ def pct_change(cur: Column, prev: Column) -> Column:
     )
 
 
-def exact_mean(value: Column) -> Column:
-    """Aggregate mean of the non-null values, rounded half away from zero to
-    2 places; null when every value is null. Usable over a window."""
-    return round2(F.avg(exact(value)))
+def _aggregate(value: Column, function, window: WindowSpec | None) -> tuple[Column, Column, Column]:
+    """Whether some value has no exact decimal, and the aggregates of the
+    decimals and of the doubles."""
+    over = (lambda c: c) if window is None else (lambda c: c.over(window))
+    inexact = over(F.count_if(value.isNotNull() & exact(value).isNull())) > 0
+    return inexact, over(function(exact(value))), over(function(value))
 
 
-def exact_sum(value: Column) -> Column:
-    """Aggregate sum of the non-null values computed exactly, as a double."""
-    return F.sum(exact(value)).cast("double")
+def exact_mean(value: Column, window: WindowSpec | None = None) -> Column:
+    """Mean of the non-null values of a group or window, rounded half away from
+    zero to 2 places; null when every value is null."""
+    inexact, decimal, double = _aggregate(value, F.avg, window)
+    return F.when(inexact, F.round(double, 2)).otherwise(round2(decimal))
+
+
+def exact_sum(value: Column, window: WindowSpec | None = None) -> Column:
+    """Sum of the non-null values of a group or window, as a double."""
+    inexact, decimal, double = _aggregate(value, F.sum, window)
+    return F.when(inexact, double).otherwise(decimal.cast("double"))
+
+
+def exact_gap(high: Column, low: Column) -> Column:
+    """``high - low`` rounded half away from zero to 2 places."""
+    return F.coalesce(round2(exact(high) - exact(low)), F.round(high - low, 2))
 
 
 def ratio_pct(part: Column, whole: Column) -> Column:

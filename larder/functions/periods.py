@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A monthly period: four-digit year, '-', two-digit month 01-12.
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # A quarterly period: four-digit year, '-Q', quarter digit 1-4.
-QUARTER_PATTERN = r"^[0-9]{4}-Q[1-4]$"
+QUARTER_PATTERN = r"^[0-9]{4}-Q[1-4]\z"
 
 
 def is_valid_month(period: Column) -> Column:

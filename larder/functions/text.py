@@ -5,24 +5,27 @@ from pyspark.sql import functions as F
 
 from larder.codes import STATE_ABBREVIATIONS
 
-# Company: shortest leading text followed by a hyphen or en dash (U+2013).
-COMPANY_PATTERN = r"^(.+?)\s*[-–]\s*"
-# Product: the text after the first hyphen or en dash, spaces skipped.
-PRODUCT_PATTERN = r"[-–]\s*(.+)$"
 # An ISO calendar date at the start of a text.
 ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
+def _dash(title: Column, start: int) -> Column:
+    """Place of the first hyphen or en dash (U+2013) from a character on, or 0."""
+    return F.locate("-", F.translate(title, "\u2013", "-"), start)
+
+
 def title_company(title: Column) -> Column:
-    """Company part of a ``Company - Product`` title; '' when the title has no
-    split point, null for a null title. Em dashes never split."""
-    return F.regexp_extract(title, COMPANY_PATTERN, 1)
+    """Company part of a ``Company - Product`` title: the text before the first
+    dash after the first character. '' without one; null for a null title."""
+    dash = _dash(title, 2)
+    return F.when(dash > 0, F.regexp_replace(F.substring(title, F.lit(1), dash - 1), r"(?U)\s+\z", "")).when(title.isNotNull(), "")
 
 
 def title_product(title: Column) -> Column:
-    """Product part of a ``Company - Product`` title; '' when nothing follows a
-    dash, null for a null title."""
-    return F.regexp_extract(title, PRODUCT_PATTERN, 1)
+    """Product part of a ``Company - Product`` title: all text after the first
+    dash. '' when nothing follows one; null for a null title."""
+    dash = _dash(title, 1)
+    return F.when(dash > 0, F.regexp_replace(F.substr(title, dash + 1), r"(?U)\A\s+", "")).when(title.isNotNull(), "")
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -72,12 +75,12 @@ def labelled_line(text: Column, label: str) -> Column:
     """Text after the first ``label`` up to the next newline, stripped of
     white space; null when the label is absent or the text is null."""
     pos = F.locate(label, text)
-    rest = F.substring(text, pos + F.lit(len(label)), 1 << 30)
+    rest = F.substr(text, pos + F.lit(len(label)))
     line = F.substring_index(rest, "\n", 1)
-    return F.when(pos > 0, F.regexp_replace(line, r"^\s+|\s+$", ""))
+    return F.when(pos > 0, F.regexp_replace(line, r"(?U)\A\s+|\s+\z", ""))
 
 
 def host_of(url: Column) -> Column:
     """Text between '://' and the next '/' of a URL; null without '://'."""
     pos = F.locate("://", url)
-    return F.when(pos > 0, F.substring_index(F.substring(url, pos + 3, 1 << 30), "/", 1))
+    return F.when(pos > 0, F.substring_index(F.substr(url, pos + 3), "/", 1))

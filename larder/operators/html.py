@@ -138,20 +138,26 @@ class PageWalker(HTMLParser):
     def unknown_decl(self, data):
         self._flush()
 
-    def finish(self):
+    def parse_marked_section(self, i, report=1):
+        """Sections the standard parser doesn't know end at the next '>', as
+        comments do in browsers."""
         try:
-            self.close()
-        except Exception:
-            pass
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            if end < 0:
+                return -1
+            self.unknown_decl(self.rawdata[i + 3 : end])
+            return end + 1
+
+    def finish(self):
+        self.close()
         self._flush()
 
 
 def walk(html: str) -> PageWalker:
     walker = PageWalker()
-    try:
-        walker.feed(html)
-    except Exception:
-        pass
+    walker.feed(html)
     walker.finish()
     return walker
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import exact, pct_change, round2
+from larder.functions.numbers import exact_mean, pct_change
 
 
 def series_order(keys: list[str], order: list[Column]):
@@ -25,7 +25,7 @@ def series_order(keys: list[str], order: list[Column]):
 def rolling_mean(value: Column, keys: list[str], order: list[Column], rows: int) -> Column:
     """Mean of the non-null values of the row and up to ``rows - 1`` rows before it."""
     w = series_order(keys, order).rowsBetween(-(rows - 1), 0)
-    return round2(F.avg(exact(value)).over(w))
+    return exact_mean(value, w)
 
 
 def period_change(value: Column, keys: list[str], order: list[Column], rows_back: int) -> Column:
@@ -37,7 +37,7 @@ def calendar_mean(value: Column, keys: list[str], period: Column, periods: int)
     """Mean of the non-null values of the series within the last ``periods``
     calendar periods up to this one; null for a null period."""
     w = Window.partitionBy(*keys).orderBy(period).rangeBetween(-(periods - 1), 0)
-    return F.when(period.isNotNull(), round2(F.avg(exact(value)).over(w)))
+    return F.when(period.isNotNull(), exact_mean(value, w))
 
 
 def calendar_change(value: Column, keys: list[str], period: Column, periods_back: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.codes import CPI_INDEXES, STATE_NAMES, STATES
 from larder.functions.codes import decode
-from larder.functions.numbers import exact, round2, to_measure
+from larder.functions.numbers import exact_gap, to_measure
 from larder.functions.periods import is_valid_quarter, quarter_number
 from larder.operators.windows import calendar_change, period_change
 from larder.plans.observations import current_lines, merged_values, restatements, slice_series, with_reasons
@@ -98,7 +98,7 @@ def inflation_state_spread(inflation: DataFrame, states: list[str] = STATE_NAMES
     )
     return out.select(
         "index_category", "quarter", F.col("states").cast("bigint"), "max_pct", "min_pct",
-        round2(exact(F.col("max_pct")) - exact(F.col("min_pct"))).alias("spread_pct"),
+        exact_gap(F.col("max_pct"), F.col("min_pct")).alias("spread_pct"),
         F.col("top.s").alias("top_state"),
         F.col("bottom.s").alias("bottom_state"),
     )
@@ -119,7 +119,7 @@ def food_vs_headline_inflation(inflation: DataFrame) -> DataFrame:
     )
     return out.filter((F.col("n_food") == 1) & (F.col("n_all") == 1)).select(
         "state", "quarter", "food_yoy", "all_yoy",
-        round2(exact(F.col("food_yoy")) - exact(F.col("all_yoy"))).alias("gap_pct"),
+        exact_gap(F.col("food_yoy"), F.col("all_yoy")).alias("gap_pct"),
     )
 
 
@@ -248,6 +248,9 @@ def cpi_obs_merge_job(spark: SparkSession, tables_dir: str, folder: str | None =
     from larder.session import work_dir
     from larder.streaming.merge import ReleaseMerge
 
-    merge = ReleaseMerge(spark, folder or work_dir(spark, "cpi_obs_merge"), OBSERVATION_KEY)
+    folder = folder or work_dir(spark, "cpi_obs_merge")
+    # Stopped after two batches and taken up again, as after a failure.
+    ReleaseMerge(spark, folder, OBSERVATION_KEY).run(cpi_lines(spark, tables_dir), max_batches=2)
+    merge = ReleaseMerge(spark, folder, OBSERVATION_KEY)
     merge.run(cpi_lines(spark, tables_dir))
     return merge.current()

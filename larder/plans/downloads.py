@@ -99,7 +99,7 @@ def document_sources_validation(sources: DataFrame) -> DataFrame:
     return joined.select(
         "pos", "filename", "url",
         (~F.coalesce(F.col("url").rlike(r"^https?://[^/]"), F.lit(False))).alias("bad_url"),
-        F.coalesce(F.col("description").rlike(r"^\s*$"), F.lit(True)).alias("missing_description"),
+        F.coalesce(F.col("description").rlike(r"(?U)\A\s*\z"), F.lit(True)).alias("missing_description"),
         F.col("shared_filename").cast("bigint"),
         (name.isin("", ".", "..") | name.contains("/") | ~F.lower(name).endswith(".pdf")).alias("bad_name"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.codes import INDUSTRIES, STATE_NAMES, STATES
 from larder.functions.codes import decode
-from larder.functions.numbers import exact, exact_sum, ratio_pct, round2, to_measure
+from larder.functions.numbers import exact_sum, pct_change, ratio_pct, to_measure
 from larder.functions.periods import is_valid_month, month_number, parse_month, utc_instant, utc_wall_clock
 from larder.operators.windows import calendar_change, calendar_mean, period_change, rolling_mean
 from larder.plans.observations import (
@@ -131,19 +131,18 @@ def retail_annual_turnover(turnover: DataFrame) -> DataFrame:
     change against the previous year when both years are complete."""
     value = F.col("turnover_millions")
     years = _dated(turnover).groupBy("state", "industry", "year").agg(
-        F.sum(exact(value)).alias("total_exact"),
+        exact_sum(value).alias("total_millions"),
         F.count_distinct(F.when(value.isNotNull(), F.col("month"))).alias("months"),
     )
     w = Window.partitionBy("state", "industry").orderBy("year").rangeBetween(-1, -1)
-    prior = F.max("total_exact").over(w)
+    prior = F.max("total_millions").over(w)
     prior_months = F.max("months").over(w)
     change = F.when(
-        (F.col("months") == 12) & (prior_months == 12) & (prior != 0),
-        round2(F.try_divide((F.col("total_exact") - prior) * F.lit(100), prior)),
+        (F.col("months") == 12) & (prior_months == 12), pct_change(F.col("total_millions"), prior)
     )
     return years.select(
         "state", "industry", "year",
-        F.col("total_exact").cast("double").alias("total_millions"),
+        "total_millions",
         F.col("months").cast("bigint"),
         change.alias("change_pct"),
     )
@@ -155,10 +154,10 @@ def retail_state_share(turnover: DataFrame, states: list[str] = STATE_NAMES) ->
         F.col("state").isin(states) & F.col("month").isNotNull() & F.col("turnover_millions").isNotNull()
     )
     per_state = rows.groupBy("industry", "month", "state").agg(
-        F.sum(exact(F.col("turnover_millions"))).alias("t")
+        exact_sum(F.col("turnover_millions")).alias("t")
     )
     w = Window.partitionBy("industry", "month")
-    all_states = F.sum("t").over(w)
+    all_states = exact_sum(F.col("t"), w)
     return per_state.select(
         "industry", "month", "state",
         F.col("t").cast("double").alias("state_total"),
@@ -172,10 +171,10 @@ def retail_industry_mix(turnover: DataFrame) -> DataFrame:
     """Each industry's share of its state's total turnover per month."""
     rows = _dated(turnover).filter(F.col("turnover_millions").isNotNull())
     per_industry = rows.groupBy("state", "month", "industry").agg(
-        F.sum(exact(F.col("turnover_millions"))).alias("t")
+        exact_sum(F.col("turnover_millions")).alias("t")
     )
     w = Window.partitionBy("state", "month")
-    state_total = F.sum("t").over(w)
+    state_total = exact_sum(F.col("t"), w)
     return per_industry.select(
         "state", "month", "industry",
         F.col("t").cast("double").alias("industry_total"),
@@ -434,6 +433,9 @@ def retail_obs_merge_job(spark: SparkSession, tables_dir: str, folder: str | Non
     from larder.session import work_dir
     from larder.streaming.merge import ReleaseMerge
 
-    merge = ReleaseMerge(spark, folder or work_dir(spark, "retail_obs_merge"), OBSERVATION_KEY)
+    folder = folder or work_dir(spark, "retail_obs_merge")
+    # Stopped after two batches and taken up again, as after a failure.
+    ReleaseMerge(spark, folder, OBSERVATION_KEY).run(retail_lines(spark, tables_dir), max_batches=2)
+    merge = ReleaseMerge(spark, folder, OBSERVATION_KEY)
     merge.run(retail_lines(spark, tables_dir))
     return merge.current()

@@ -12,6 +12,11 @@ from larder.codes import CPI_INDEXES, INDUSTRIES, STATES
 from larder.functions.numbers import NUMBER_PATTERN
 from larder.functions.periods import MONTH_PATTERN, QUARTER_PATTERN
 
+# DuckDB's regexp_full_match needs no anchors.
+NUMBER, MONTH, QUARTER = (
+    pattern.removeprefix("^").removesuffix(r"\z") for pattern in (NUMBER_PATTERN, MONTH_PATTERN, QUARTER_PATTERN)
+)
+
 STATE_NAMES_SQL = ", ".join(f"'{v}'" for v in STATES.values())
 
 
@@ -27,19 +32,18 @@ def decode_sql(col: str, mapping: dict) -> str:
 def measure_sql(col: str) -> str:
     """Text trimmed and read as a finite double, else NULL."""
     t = f"trim({col})"
-    pattern = NUMBER_PATTERN.strip("^$")
     return (
-        f"(CASE WHEN regexp_full_match({t}, '{pattern}') AND isfinite(TRY_CAST({t} AS DOUBLE)) "
+        f"(CASE WHEN regexp_full_match({t}, '{NUMBER}') AND isfinite(TRY_CAST({t} AS DOUBLE)) "
         f"THEN TRY_CAST({t} AS DOUBLE) END)"
     )
 
 
 def valid_month_sql(col: str) -> str:
-    return f"COALESCE(regexp_full_match({col}, '{MONTH_PATTERN.strip('^$')}'), false)"
+    return f"COALESCE(regexp_full_match({col}, '{MONTH}'), false)"
 
 
 def valid_quarter_sql(col: str) -> str:
-    return f"COALESCE(regexp_full_match({col}, '{QUARTER_PATTERN.strip('^$')}'), false)"
+    return f"COALESCE(regexp_full_match({col}, '{QUARTER}'), false)"
 
 
 def month_sql(col: str) -> str:

@@ -38,7 +38,9 @@ def parse_record(content: Column) -> Column:
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": "false",
     }
-    parsed = F.from_json(content, _PARSE_SCHEMA, options)
+    # As the only element of an array, a second value or text after the object is an error.
+    elements = F.from_json(F.concat(F.lit("["), content, F.lit("]")), T.ArrayType(_PARSE_SCHEMA), options)
+    parsed = F.when(F.size(elements) == 1, elements[0])
     trimmed = F.regexp_replace(content, r"^\s+|\s+\z", "")
     whole_object = trimmed.startswith("{") & trimmed.endswith("}")
     return F.when(

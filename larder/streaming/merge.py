@@ -1,26 +1,27 @@
 """Release-by-release upsert of landed observation lines into a table of
 current values, resumable after a stop.
 
-Releases (source files) are applied in landing order, grouped into batches
-of roughly equal line volume (or a fixed number of releases). The
-current-values table is stored as Parquet partitioned by the period's year;
-a batch rewrites only the years it touches (dynamic partition overwrite)
-after staging the merged rows, then records the applied releases in a
-progress table. Applying a batch twice gives the same table (the newest
-line wins and seen values form a set), so a stop between the rewrite and
-the progress record is harmless: the batch is applied again on restart.
+Releases (source files) are applied in landing order, a set number at a time.
+Pending lines are written once, by batch, and each batch reads only its own
+folder. The current-values table is stored as Parquet partitioned by the
+period's year; a batch rewrites only the years it touches (dynamic partition
+overwrite) after staging the merged rows, then records the applied releases in
+a progress table. Applying a batch twice gives the same table (the newest line
+wins and seen values form a set), so a stop between the rewrite and the
+progress record is harmless: the batch is applied again on restart.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.session import path_exists
 
 NULL_VALUE = "\u0000null"
+RELEASES_PER_BATCH = 50
 
 
 class ReleaseMerge:
@@ -33,17 +34,16 @@ class ReleaseMerge:
         self.carry = list(carry)
         self.current_path = f"{self.folder}/current"
         self.progress_path = f"{self.folder}/progress"
-        self.staging_root = f"{self.folder}/staging/{uuid.uuid4().hex}"
 
     # -- stored state -------------------------------------------------------
     def _exists(self, path: str) -> bool:
         return path_exists(self.spark, path)
 
-    def applied(self) -> set[str]:
-        """Releases already merged (a small set of file names)."""
+    def applied(self) -> DataFrame:
+        """Releases already merged (``source_file``)."""
         if not self._exists(self.progress_path):
-            return set()
-        return {r.source_file for r in self.spark.read.parquet(self.progress_path).select("source_file").collect()}
+            return self.spark.createDataFrame([], "source_file string")
+        return self.spark.read.schema("source_file string").parquet(self.progress_path)
 
     def _stored(self) -> DataFrame:
         """The stored table; the year partition stays text (no type inference).
@@ -72,29 +72,18 @@ class ReleaseMerge:
             F.collect_set(F.coalesce(F.col("OBS_VALUE"), F.lit(NULL_VALUE))).alias("seen"),
         )
 
-    def _apply(self, lines: DataFrame, batch_id: str) -> None:
-        incoming = self._condense(lines).withColumn("year", F.substring("TIME_PERIOD", 1, 4))
-        if not self._exists(self.current_path):
-            # First batch: nothing stored to merge with, so no staging either.
-            first = incoming.select(
-                *self.keys, "best.OBS_VALUE", *[f"best.{c}" for c in self.carry], "best.landed_at", "seen", "year"
-            )
-            first.write.partitionBy("year").parquet(self.current_path)
-            return
-        incoming = incoming.persist()
+    def _apply(self, lines: DataFrame, staged: str) -> None:
+        # The year names a folder and is never empty: an empty one reads back as null.
+        year = F.coalesce(F.nullif(F.substring("TIME_PERIOD", 1, 4), F.lit("")), F.lit("none"))
+        incoming = self._condense(lines).withColumn("year", year).persist()
         try:
-            # Years are bounded by the calendar, so broadcasting them is
-            # safe; the semi-join on the partition column lets dynamic
-            # partition pruning skip the untouched year folders.
-            years = F.broadcast(incoming.select("year").distinct())
-            stored = self._stored().join(years, "year", "left_semi")
+            stored = self._stored().join(incoming.select("year").distinct(), "year", "left_semi")
             parts = stored.select(
                 *self.keys, F.struct("landed_at", "OBS_VALUE", *self.carry).alias("best"), "seen", "year"
             ).unionByName(incoming)
             merged = parts.groupBy(*self.keys, "year").agg(
                 F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")
             ).select(*self.keys, "best.OBS_VALUE", *[f"best.{c}" for c in self.carry], "best.landed_at", "seen", "year")
-            staged = f"{self.staging_root}/{batch_id}"
             merged.write.parquet(staged)
         finally:
             incoming.unpersist()
@@ -104,37 +93,26 @@ class ReleaseMerge:
             .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(self.current_path)
         )
 
-    def run(self, lines: DataFrame, releases_per_batch: int | None = None, lines_per_batch: int = 5_000_000,
-            max_batches: int | None = None) -> int:
-        """Apply the releases not yet merged, oldest first, in batches of up
-        to ``releases_per_batch`` releases or, by default, of releases adding
-        up to about ``lines_per_batch`` lines; stop after ``max_batches``
-        batches when given. Returns the batches applied."""
-        order = lines.groupBy("source_file").agg(
-            F.min("landed_at").alias("first_landed"), F.count(F.lit(1)).alias("lines")
+    def run(self, lines: DataFrame, releases_per_batch: int = RELEASES_PER_BATCH, max_batches: int | None = None) -> int:
+        """Apply the releases not yet merged, oldest first, ``releases_per_batch``
+        at a time; stop after ``max_batches`` batches when given. Returns the
+        batches applied."""
+        oldest_first = Window.orderBy("first_landed", "source_file")  # one row per release
+        pending = (
+            lines.groupBy("source_file").agg(F.min("landed_at").alias("first_landed"))
+            .join(self.applied(), "source_file", "left_anti")
+            .select("source_file", F.floor((F.row_number().over(oldest_first) - 1) / releases_per_batch).cast("int").alias("batch"))
         )
-        done = self.applied()
-        pending = [
-            (r.source_file, r.lines)
-            for r in order.orderBy("first_landed", "source_file").collect()
-            if r.source_file not in done
-        ]
-        groups, current, size = [], [], 0
-        for name, n in pending:
-            full = len(current) >= releases_per_batch if releases_per_batch else size + n > lines_per_batch
-            if current and full:
-                groups.append(current)
-                current, size = [], 0
-            current.append(name)
-            size += n
-        if current:
-            groups.append(current)
-        batches = 0
-        for batch in groups:
-            if max_batches is not None and batches >= max_batches:
-                break
-            batch_id = f"b{len(done) + batches:08d}"
-            self._apply(lines.filter(F.col("source_file").isin(batch)), batch_id)
-            self.spark.createDataFrame([(f,) for f in batch], "source_file string").write.mode("append").parquet(self.progress_path)
-            batches += 1
+        if max_batches is not None:
+            pending = pending.filter(F.col("batch") < max_batches)
+        root = f"{self.folder}/staging/{uuid.uuid4().hex}"
+        lines.join(pending, "source_file").write.partitionBy("batch").parquet(f"{root}/lines")
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in lines.schema)
+        staged = self.spark.read.schema(f"{schema}, batch int").parquet(f"{root}/lines")
+        last = staged.agg(F.max("batch")).first()[0]
+        batches = 0 if last is None else last + 1
+        for batch in range(batches):
+            part = staged.filter(F.col("batch") == batch)
+            self._apply(part, f"{root}/merged-{batch}")
+            part.select("source_file").distinct().write.mode("append").parquet(self.progress_path)
         return batches
