@@ -1,11 +1,13 @@
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
 from larder.llm.exact_dedup import copy_groups, drop_copies
 from larder.llm.mixing import cycled_weights, mix, mixed_documents, source_targets
-from larder.llm.shingle_join import drop_near_copies, near_copy_groups
+from larder.llm.shingle_join import drop_near_copies, near_copy_groups, parity_sketches
+from larder.llm.shingles import shingle_sets
 from larder.llm.storage import keyed_rows, lower_ascii
 from tests.llm.rows import ODD, SCHEMA, documents, words
 
@@ -81,3 +83,14 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_copies(empty).count() == drop_near_copies(empty).count() == 0
     assert mixed_documents(empty, cycled_weights(empty, (1,))).count() == 0
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    texts = [" ".join(words(i % 7, 40 * (i % 7) + i)).encode() for i in range(40)] + [b""]
+    shingles, bounds = shingle_sets(texts)
+    sets = [set(shingles[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    bits = parity_sketches(shingles, bounds).reshape(len(texts), -1)
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets):
+            differ = int(np.bitwise_count(bits[i] ^ bits[j]).sum())
+            assert differ <= len(one ^ other) and (differ - len(one ^ other)) % 2 == 0
