@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.pieces import WORDS, PieceTable, encode_by_words, text_runs
+from larder.llm.pieces import WORDS, PieceTable, WordTable, text_runs
 from larder.sources.raw import raw_table
 
 NEVER = 1 << 40
@@ -137,26 +137,23 @@ class Vocabulary:
             proposed[i] = self.merge(words[i])
         return proposed
 
-    def _words_of(self, piece: str) -> list[str]:
+    def words_of(self, piece: str) -> list[str]:
         """The words of a piece of text; a special token is one word."""
         if not any(token in piece for token in self.special):
             return WORDS.findall(piece)
         parts = self.splitter.split(piece)
         return [w for part in parts for w in ((part,) if part in self.special else WORDS.findall(part))]
 
-    def _encode_distinct(self, words: list[str]) -> list[list[int]]:
+    def encode_distinct(self, words: list[str]) -> list[list[int]]:
+        """Tokens of each word; special tokens stand for themselves."""
         found = self.encode_words([b"" if w in self.special else w.encode("utf-8", "surrogatepass") for w in words])
         return [ids or [self.special[word]] for ids, word in zip(found, words, strict=True)]
 
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """Tokens of each piece of text; special tokens stand for themselves."""
-        return encode_by_words(pieces, self._words_of, self._encode_distinct)
-
 
 @lru_cache(maxsize=2)
 def _vocabulary(path: str) -> tuple[Vocabulary, PieceTable]:
     vocabulary = Vocabulary(path)
-    return vocabulary, PieceTable(vocabulary.encode_pieces)
+    return vocabulary, PieceTable(WordTable(vocabulary.words_of, vocabulary.encode_distinct))
 
 
 def encode(text: Column, vocabulary: str) -> Column:

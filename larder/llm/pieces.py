@@ -100,15 +100,22 @@ class PieceTable:
         return self.ids[places], bounds[ends]
 
 
-def encode_by_words(
-    pieces: Sequence[str], words_of: Callable[[str], Sequence[str]], encode: Callable[[list[str]], Sequence[Sequence[int]]]
-) -> list[Sequence[int]]:
-    """The tokens of each piece, from those of its words; equal words are
-    encoded once. Words must be such that tokens never span two of them."""
-    place: dict[str, int] = {}
-    parts = [[place.setdefault(word, len(place)) for word in words_of(piece)] for piece in pieces]
-    found = encode(list(place))
-    return [found[p[0]] if len(p) == 1 else [i for k in p for i in found[k]] for p in parts]
+class WordTable:
+    """Encodes pieces by the tokens of their words, so that words which come in
+    many pieces are encoded once. Words must be such that tokens never span two
+    of them. Up to ``limit`` words are remembered; then the table starts again."""
+
+    def __init__(self, words_of: Callable[[str], Sequence[str]], encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 500_000):
+        self.words_of, self.encode, self.limit = words_of, encode, limit
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def __call__(self, pieces: Sequence[str]) -> list[Sequence[int]]:
+        if len(self.known) > self.limit:
+            self.known.clear()
+        known, parts = self.known, list(map(self.words_of, pieces))
+        new = list(dict.fromkeys(word for words in parts for word in words if word not in known))
+        known.update(zip(new, map(tuple, self.encode(new)), strict=True))
+        return [known[words[0]] if len(words) == 1 else [i for word in words for i in known[word]] for words in parts]
 
 
 def library_encoder(path: str, words: regex.Pattern | None = None) -> Callable[[list[str]], list[Sequence[int]]]:
@@ -120,14 +127,14 @@ def library_encoder(path: str, words: regex.Pattern | None = None) -> Callable[[
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def words_of(piece: str) -> Sequence[str]:
-        if words is None or not piece.isascii() or any(s in piece for s in special):
+        if not piece.isascii() or any(s in piece for s in special):
             return (piece,)
         return words.findall(piece)
 
     def encode(texts: list[str]) -> list[Sequence[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return lambda pieces: encode_by_words(pieces, words_of, encode)
+    return encode if words is None else WordTable(words_of, encode)
 
 
 def load_tokenizer(path: str) -> Tokenizer:
