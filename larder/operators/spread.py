@@ -20,7 +20,8 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     fewer partitions than there are cores (a few large files, one row group),
     so HTML and PDF parsing use every core. Inputs that already arrive in
     enough partitions, as a large landing folder does, are left as they are:
-    no shuffle is added at scale. Only plans the input, never runs it."""
+    no shuffle is added at scale. For rows as they are read, before any shuffle:
+    counting the partitions of such input only plans it."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -34,41 +34,29 @@ def _ok_page(status: Column, html: Column) -> Column:
     return (status == 200) & html.isNotNull()
 
 
-def unique_pages(listing_pages: DataFrame) -> DataFrame:
-    """One row per (site, page): repeated fetches of a page are copies."""
-    return listing_pages.groupBy("site", "page").agg(
-        F.max(F.struct("fetched_at", "status", "html")).alias("p")
-    ).select("site", "page", "p.fetched_at", "p.status", "p.html")
-
-
 def listing_links(listing_pages: DataFrame, needle: str = RECALL_LINK) -> DataFrame:
     """Recall links of every fetched listing page, resolved against the site,
     first link per url on each page, numbered from 0 in document order.
 
-    De-duplication happens inside each page's link array, so no shuffle is
-    needed: the links are sorted by (url, position), the first of each url
-    is kept, and the survivors are sorted back into document order."""
+    Pages are parsed where they are read; only their links are shuffled. Of
+    repeated fetches of a page the latest counts."""
     limit_arrow_batches(listing_pages.sparkSession, HTML_BATCH_ROWS)
-    pages = spread_for_python(unique_pages(listing_pages).filter(_ok_page(F.col("status"), F.col("html"))))
-    links = pages.select(
-        "site", "page",
-        F.transform(
-            F.filter(html_links(F.col("html")), lambda x: x["href"].contains(needle)),
-            lambda x: F.struct(resolve_href(x["href"], F.col("site")).alias("url"), x["title"].alias("title")),
-        ).alias("links"),
+    ok = _ok_page(F.col("status"), F.col("html"))
+    parsed = spread_for_python(listing_pages).select(
+        "site", "page", "fetched_at", "status", html_links(F.when(ok, F.col("html"))).alias("found"), ok.alias("ok")
+    )
+    wanted = F.transform(
+        F.filter("found", lambda x: x["href"].contains(needle)),
+        lambda x: F.struct(resolve_href(x["href"], F.col("site")).alias("url"), x["title"].alias("title")),
+    )
+    latest = parsed.withColumn("links", F.when(F.col("ok"), wanted)).groupBy("site", "page").agg(
+        F.max(F.struct("fetched_at", "status", "links"))["links"].alias("links")
     )
-    by_url = F.array_sort(F.transform(
-        "links", lambda x, i: F.struct(x["url"].alias("url"), i.alias("i"), x["title"].alias("title"))
-    ))
-    firsts = F.filter(
-        by_url,
-        lambda x, i: F.when(i == 0, F.lit(True)).otherwise(F.element_at(by_url, i)["url"] != x["url"]),
+    firsts = latest.select("site", "page", F.posexplode("links").alias("i", "link")).groupBy("site", "page", "link.url").agg(
+        F.min(F.struct("i", "link.title")).alias("first")
     )
-    in_order = F.array_sort(F.transform(
-        firsts, lambda x: F.struct(x["i"].alias("i"), x["url"].alias("url"), x["title"].alias("title"))
-    ))
-    kept = links.select("site", "page", F.posexplode(in_order).alias("pos", "link"))
-    return kept.select("site", "page", F.col("pos").cast("int").alias("pos"), "link.url", "link.title")
+    in_page = Window.partitionBy("site", "page").orderBy("first.i")
+    return firsts.select("site", "page", (F.row_number().over(in_page) - 1).alias("pos"), "url", "first.title")
 
 
 def _contiguous_from_zero(pages: DataFrame, flag: str) -> DataFrame:

@@ -19,16 +19,17 @@ FILE_FIELDS = ["filename", "url", "description", "status", "size_bytes", "error"
 
 def download_outcomes(sources: DataFrame, responses: DataFrame) -> DataFrame:
     """Every listed source with its fetch outcome: a success is a response
-    with status 200 (content type is not checked)."""
-    fetched = fetch_from_responses(sources, responses.select("url", "status", "body"))
+    with status 200 (content type is not checked). Only the size of each body
+    takes part in the join."""
+    sizes = responses.select("url", "status", F.octet_length("body").alias("size"))
+    fetched = fetch_from_responses(sources, sizes, body="size")
     ok = F.col("error").isNull()
     return fetched.select(
         "pos", "filename", "url", "description",
         F.when(ok, "ok").otherwise("error").alias("status"),
-        F.when(ok, F.octet_length("content")).cast("bigint").alias("size_bytes"),
+        F.when(ok, F.col("content")).cast("bigint").alias("size_bytes"),
         "error",
         F.col("status").alias("http_status"),
-        "content",
     )
 
 
@@ -36,12 +37,7 @@ def landed_downloads(outcomes: DataFrame) -> DataFrame:
     """Per file name, the successful source with the greatest position: later
     list entries overwrite earlier ones; failures leave earlier files."""
     good = outcomes.filter((F.col("status") == "ok") & is_safe_name(F.col("filename")))
-    winners = good.groupBy("filename").agg(F.max(F.struct("pos", "url")).alias("w")).select(
-        "filename", F.col("w.pos").alias("pos"), F.col("w.url").alias("url")
-    )
-    return winners.join(good.select("pos", "content"), "pos").select(
-        "filename", "pos", "url", F.octet_length("content").cast("bigint").alias("size_bytes"), "content"
-    )
+    return good.groupBy("filename").agg(F.max(F.struct("pos", "url", "size_bytes")).alias("w")).select("filename", "w.*")
 
 
 def download_manifest(outcomes: DataFrame, source: str = MANIFEST_SOURCE) -> DataFrame:
@@ -64,15 +60,15 @@ def download_manifest(outcomes: DataFrame, source: str = MANIFEST_SOURCE) -> Dat
 def collect_documents(sources: DataFrame, responses: DataFrame, landing: str, store_dir: str) -> DataFrame:
     """Land every successfully downloaded report under its file name and
     write the manifest beside the landing folder; returns the landed files.
-    Outcomes are stored first so that file writes never refetch."""
+    Bodies are joined only to the files that are written."""
     spark = sources.sparkSession
     run = new_run_folder(store_dir)
     download_outcomes(sources, responses).write.parquet(f"{run}/outcomes")
     outcomes = spark.read.parquet(f"{run}/outcomes")
     landed = landed_downloads(outcomes)
-    write_files(landed, landing, "filename", "content")
+    write_files(landed.join(responses.select("url", "body"), "url"), landing, "filename", "body")
     write_manifest(download_manifest(outcomes), manifest_folder(landing))
-    return landed.drop("content")
+    return landed
 
 
 def download_failures_by_host(sources: DataFrame, responses: DataFrame) -> DataFrame:

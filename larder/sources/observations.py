@@ -6,7 +6,7 @@ as ``'..'`` arrive exactly as landed; only ``landed_at`` is a timestamp.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,11 +19,10 @@ CPI_COLUMNS = [
     "UNIT_MEASURE", "OBS_STATUS", "source_file", "landed_at",
 ]
 TIMESTAMP_COLUMNS = ("landed_at",)
-
-
-def text_schema(columns: list[str]) -> T.StructType:
-    """All columns as strings: the CSV is never type-inferred."""
-    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
+#: Every header names these; no line of values does.
+HEADER_NAMES = ("TIME_PERIOD", "OBS_VALUE")
+#: Files with more columns are refused.
+MAX_CSV_COLUMNS = 63
 
 
 def as_text_lines(df: DataFrame) -> DataFrame:
@@ -37,17 +36,36 @@ def as_text_lines(df: DataFrame) -> DataFrame:
 
 
 def read_sdmx_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read landed SDMX CSV files with a header, every column as text."""
-    df = (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
+    """Read landed SDMX CSV files, every column as text.
+
+    Columns are found by the names in each file's own header, so their order
+    may differ between files, and further columns are passed over. A column
+    that a file lacks is null; ``source_file`` and ``landed_at`` are then the
+    file's path and modification time. A file without a header is an error."""
+    names = [f"c{i}" for i in range(MAX_CSV_COLUMNS + 1)]
+    rows = (
+        spark.read.option("mode", "PERMISSIVE")
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .schema(text_schema(columns))
+        .schema(T.StructType([T.StructField(n, T.StringType()) for n in names]))
         .csv(path)
+        .select(F.array(*names).alias("row"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("written"))
     )
-    return as_text_lines(df)
+    is_header = F.forall(F.array(*map(F.lit, HEADER_NAMES)), lambda name: F.coalesce(F.array_contains("row", name), F.lit(False)))
+    too_wide = F.raise_error(F.concat(F.lit(f"more than {MAX_CSV_COLUMNS} columns: "), "file")).cast("array<string>")
+    headers = rows.filter(is_header).groupBy("file").agg(F.first("row").alias("row")).select(
+        "file", F.when(F.col("row")[MAX_CSV_COLUMNS].isNotNull(), too_wide).otherwise(F.col("row")).alias("header")
+    )
+    no_header = F.raise_error(F.concat(F.lit("no header: "), "file")).cast("array<string>")
+    lines = rows.filter(~is_header).join(headers, "file", "left").withColumn("header", F.coalesce("header", no_header))
+    of_file = {"source_file": F.col("file"), "landed_at": F.col("written").cast("string")}
+
+    def value(name: str) -> Column:
+        place = F.coalesce(F.array_position("header", name), F.lit(0))
+        return F.when(place > 0, F.get("row", (place - 1).cast("int"))).otherwise(of_file.get(name, F.lit(None)))
+
+    return as_text_lines(lines.select(*[value(name).alias(name) for name in columns]))
 
 
 def read_landed_lines(spark: SparkSession, path: str, fmt: str = "parquet", columns: list[str] | None = None) -> DataFrame:

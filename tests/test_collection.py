@@ -9,7 +9,7 @@ import pytest
 
 from larder.plans import collection
 from larder.plans.retail import RETAIL_REQUEST
-from larder.sources.observations import RETAIL_COLUMNS
+from larder.sources.observations import RETAIL_COLUMNS, read_sdmx_csv
 
 
 def link(slug, title):
@@ -32,6 +32,18 @@ def test_land_csv_and_fail_on_error(spark, tmp_path):
         collection.land_sdmx_csv(spark, (tmp_path / "missing.csv").as_uri(), str(tmp_path / "l2"), "x.csv", RETAIL_COLUMNS)
 
 
+def test_csv_columns_are_matched_by_each_files_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('REGION,EXTRA,TIME_PERIOD,OBS_VALUE,MEASURE\n1,x,2024-01,"5,\n0",M1\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text("OBS_VALUE,MEASURE,TIME_PERIOD,REGION\n7,M2,2024-02, 2\n", encoding="utf-8")
+    rows = read_sdmx_csv(spark, str(tmp_path), RETAIL_COLUMNS).orderBy("TIME_PERIOD").collect()
+    assert [(r.MEASURE, r.REGION, r.OBS_VALUE, r.INDUSTRY) for r in rows] == [("M1", "1", "5,\n0", None), ("M2", " 2", "7", None)]
+    assert [r.source_file.rsplit("/", 1)[1] for r in rows] == ["a.csv", "b.csv"]
+    assert all(r.landed_at is not None for r in rows)
+    (tmp_path / "c.csv").write_text("7,M2,2024-02,2\n", encoding="utf-8")
+    with pytest.raises(Exception, match="no header"):
+        read_sdmx_csv(spark, str(tmp_path), RETAIL_COLUMNS).collect()
+
+
 def test_live_crawl_from_files(spark, tmp_path):
     site_dir = tmp_path / "site"
     notice_dir = site_dir / "food-recalls" / "recall-alert"
