@@ -28,11 +28,6 @@ def to_measure(text: Column) -> Column:
     )
 
 
-def is_finite_number(text: Column) -> Column:
-    """True when ``to_measure`` gives a value, false otherwise (never null)."""
-    return to_measure(text).isNotNull()
-
-
 def exact(value: Column) -> Column:
     """A double as an exact decimal (its shortest decimal form); null when the
     decimal type can't hold it, so that no digit is ever dropped."""

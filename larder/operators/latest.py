@@ -1,13 +1,13 @@
-"""Keeping the current line per key, and counting how often a key changed.
+"""Keeping the current line per key.
 
-Both use plain aggregates (``max`` over a struct, ``count(distinct)``), which
-Spark combines map-side before the shuffle, so a key holding a large share
-of the lines never lands whole in one task.
+A plain aggregate (``max`` over a struct) does it, which Spark combines
+map-side before the shuffle, so a key holding a large share of the lines never
+lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,29 +19,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("__best")
     picked = df.groupBy(*keys).agg(best)
     return picked.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in order + rest]).select(*df.columns)
-
-
-def first_and_last(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:
-    """Per key, the ``carry`` columns of the smallest and greatest row in
-    ``order`` (nulls lowest), as ``first_<c>`` and ``last_<c>``."""
-    packed = F.struct(*[F.col(c) for c in order + carry])
-    out = df.groupBy(*keys).agg(F.min(packed).alias("__first"), F.max(packed).alias("__last"))
-    cols = [F.col(k) for k in keys]
-    for c in carry:
-        cols.append(F.col(f"__first.{c}").alias(f"first_{c}"))
-    for c in carry:
-        cols.append(F.col(f"__last.{c}").alias(f"last_{c}"))
-    for c in order:
-        cols.append(F.col(f"__first.{c}").alias(f"first_{c}"))
-        cols.append(F.col(f"__last.{c}").alias(f"last_{c}"))
-    return out.select(*cols)
-
-
-def distinct_texts(value: Column) -> Column:
-    """Aggregate: number of distinct values, a null counting as one value."""
-    return F.count_distinct(F.coalesce(value.cast("string"), F.lit("\u0000null"))) + F.lit(0)
-
-
-def null_safe_key(*cols: Column) -> Column:
-    """A struct key in which nulls compare equal, for grouping and joining."""
-    return F.struct(*cols)

@@ -23,8 +23,9 @@ def slice_series(df: DataFrame, request: dict[str, list[str]], start_period: str
 
 def current_lines(df: DataFrame, keys: list[str]) -> DataFrame:
     """The current line per observation key: latest ``landed_at``, then the
-    greatest ``OBS_VALUE`` text (null lowest). Exact repeats collapse."""
-    return latest_per_key(df, keys, ["landed_at", "OBS_VALUE"])
+    greatest ``OBS_VALUE`` text (null lowest), then the greatest ``source_file``.
+    Exact repeats collapse."""
+    return latest_per_key(df, keys, ["landed_at", "OBS_VALUE", *[c for c in ("source_file",) if c in df.columns]])
 
 
 def restatements(lines: DataFrame, keys: list[str]) -> DataFrame:

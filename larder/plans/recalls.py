@@ -3,7 +3,7 @@ and the counts built on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.periods import utc_wall_clock
@@ -16,7 +16,7 @@ from larder.functions.text import (
     title_product,
 )
 from larder.sources.raw import raw_table
-from larder.sources.records import RECORD_FIELDS, parse_record, records_from_files
+from larder.sources.records import RECORD_FIELDS, is_record_name, parse_record, records_from_files
 from larder.sources.tables import TableStore
 
 BRONZE_RULES = {
@@ -29,6 +29,7 @@ RECALLS_COMMENT = "Recall notices with date, company, product and affected state
 BRONZE_COLUMNS = RECORD_FIELDS + ["source_file"]
 
 EM_DASH = "—"
+MANIFEST_NAME = "_manifest.json"
 
 
 def recall_bronze(files: DataFrame) -> DataFrame:
@@ -61,6 +62,20 @@ def recall_latest_notice(bronze: DataFrame) -> DataFrame:
     )
 
 
+def latest_recall_facts(bronze: DataFrame) -> DataFrame:
+    """Date, company and states of the most recently landed copy of each notice
+    (as ``recall_latest_notice`` picks it), with ``landed_at``. They are read
+    from each copy first, so that no notice text is shuffled."""
+    facts = F.struct(
+        "landed_at", "source_file",
+        parse_iso_date(F.col("publication_date")).alias("recall_date"),
+        title_company(F.col("title")).alias("company"),
+        tag_states(F.col("full_text")).alias("affected_states"),
+    )
+    latest = bronze.select("url", facts.alias("facts")).groupBy("url").agg(F.max("facts").alias("latest"))
+    return latest.select(F.col("url").alias("source_url"), "latest.*").drop("source_file")
+
+
 def recall_notice_changes(bronze: DataFrame) -> DataFrame:
     """Notices landed more than once, and whether their content changed."""
     out = bronze.groupBy("url").agg(
@@ -114,14 +129,12 @@ def recall_company_counts(recalls: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "company", "notices", "first_date", "last_date")
 
 
-def recall_landing_lag(latest: DataFrame) -> DataFrame:
+def recall_landing_lag(facts: DataFrame) -> DataFrame:
     """How long after publication notices land: per publication month, the
     notices with a date and the fewest, mean and most days from the
     publication date to the landing day (UTC) of the latest landed copy."""
     landed_day = F.to_date(utc_wall_clock(F.col("landed_at")))
-    dated = latest.select(
-        parse_iso_date(F.col("publication_date")).alias("recall_date"), landed_day.alias("landed_day")
-    ).filter(F.col("recall_date").isNotNull())
+    dated = facts.select("recall_date", landed_day.alias("landed_day")).filter(F.col("recall_date").isNotNull())
     lag = F.datediff("landed_day", "recall_date")
     return dated.groupBy(F.trunc("recall_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("notices"),
@@ -182,6 +195,27 @@ def recall_file_quarantine(files: DataFrame) -> DataFrame:
     return listed.select("path", "length", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def crawl_manifest_check(files: DataFrame) -> DataFrame:
+    """Per crawl folder, the notices and errors that its manifest reports
+    against the notice files that are there. ``missing`` is negative when more
+    files landed than were reported."""
+    path, name, content = F.col("path"), basename(F.col("path")), F.col("content")
+    manifest = F.when((name == MANIFEST_NAME) & parse_record(content).isNotNull(), F.try_parse_json(content))
+
+    def reported(field: str) -> Column:
+        value = F.try_variant_get(manifest, f"$.{field}", "variant")
+        return F.max(F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(manifest, f"$.{field}", "bigint")))
+
+    notice = is_record_name(path)
+    folder = F.substring(path, F.lit(1), F.greatest(F.length(path) - F.length(name) - 1, F.lit(0)))
+    return files.groupBy(folder.alias("folder")).agg(
+        reported("total_recalls").alias("reported"),
+        F.count_if(notice).alias("landed"),
+        reported("errors").alias("reported_errors"),
+        F.count_if(notice & parse_record(content)["error"].isNotNull()).alias("landed_errors"),
+    ).select("folder", "reported", "landed", (F.col("reported") - F.col("landed")).alias("missing"), "reported_errors", "landed_errors")
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def recall_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,8 +227,8 @@ def bronze_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_recalls_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Structured notices, one per url (the latest landed record)."""
-    return food_recalls(recall_latest_notice(bronze_from_tables(spark, tables_dir)))
+    """Date, company and states of each notice, one row per url."""
+    return latest_recall_facts(bronze_from_tables(spark, tables_dir))
 
 
 def recall_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -238,7 +272,7 @@ def recall_company_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def recall_landing_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recall_landing_lag(recall_latest_notice(bronze_from_tables(spark, tables_dir)))
+    return recall_landing_lag(latest_recalls_from_tables(spark, tables_dir))
 
 
 def recall_company_distinct_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,3 +293,7 @@ def recall_file_quarantine_job(spark: SparkSession, tables_dir: str, store: Tabl
         recall_file_quarantine(recall_files(spark, tables_dir)),
         "recall_file_quarantine", "Landed recall files that yield no usable record, with the reason",
     )
+
+
+def crawl_manifest_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crawl_manifest_check(recall_files(spark, tables_dir))

@@ -126,6 +126,16 @@ def retail_quarterly_turnover(turnover: DataFrame) -> DataFrame:
     )
 
 
+def retail_state_month_turnover(turnover: DataFrame) -> DataFrame:
+    """Monthly totals over the states per industry, with the number of states
+    that have a value."""
+    value = F.col("turnover_millions")
+    return turnover.filter(F.col("month").isNotNull()).groupBy("industry", "month").agg(
+        exact_sum(value).alias("total_millions"),
+        F.count_distinct(F.when(value.isNotNull(), F.col("state"))).alias("states"),
+    )
+
+
 def retail_annual_turnover(turnover: DataFrame) -> DataFrame:
     """Calendar-year totals per state and industry, month coverage, and
     change against the previous year when both years are complete."""
@@ -371,6 +381,10 @@ def retail_quarterly_turnover_job(spark: SparkSession, tables_dir: str) -> DataF
     return retail_quarterly_turnover(turnover_from_tables(spark, tables_dir))
 
 
+def retail_state_month_turnover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail_state_month_turnover(turnover_from_tables(spark, tables_dir))
+
+
 def retail_annual_turnover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_annual_turnover(turnover_from_tables(spark, tables_dir))
 

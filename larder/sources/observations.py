@@ -35,19 +35,23 @@ def as_text_lines(df: DataFrame) -> DataFrame:
     )
 
 
-def read_sdmx_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_sdmx_csv(spark: SparkSession, path: str, columns: list[str], received: DataFrame | None = None) -> DataFrame:
     """Read landed SDMX CSV files, every column as text.
 
     Columns are found by the names in each file's own header, so their order
     may differ between files, and further columns are passed over. A column
     that a file lacks is null; ``source_file`` and ``landed_at`` are then the
-    file's path and modification time. A file without a header is an error."""
+    file's path and modification time, or what ``received``, a log of delivered
+    files with the columns ``file`` (the path as in ``_metadata.file_path``),
+    ``source_file`` and ``landed_at``, says of the file. A file without a header is an error."""
     names = [f"c{i}" for i in range(MAX_CSV_COLUMNS + 1)]
     rows = (
         spark.read.option("mode", "PERMISSIVE")
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("recursiveFileLookup", True)
         .schema(T.StructType([T.StructField(n, T.StringType()) for n in names]))
         .csv(path)
         .select(F.array(*names).alias("row"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("written"))
@@ -59,11 +63,16 @@ def read_sdmx_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     )
     no_header = F.raise_error(F.concat(F.lit("no header: "), "file")).cast("array<string>")
     lines = rows.filter(~is_header).join(headers, "file", "left").withColumn("header", F.coalesce("header", no_header))
-    of_file = {"source_file": F.col("file"), "landed_at": F.col("written").cast("string")}
+    of_file = {"source_file": F.col("file"), "landed_at": F.col("written")}
+    if received is not None:
+        log = received.select("file", F.col("source_file").alias("sent_as"), F.col("landed_at").alias("sent_at"))
+        lines = lines.join(log, "file", "left")
+        of_file = {"source_file": F.coalesce("sent_as", "file"), "landed_at": F.coalesce("sent_at", "written")}
 
     def value(name: str) -> Column:
         place = F.coalesce(F.array_position("header", name), F.lit(0))
-        return F.when(place > 0, F.get("row", (place - 1).cast("int"))).otherwise(of_file.get(name, F.lit(None)))
+        text = F.get("row", (place - 1).cast("int"))
+        return F.when(place > 0, text.cast("timestamp") if name in TIMESTAMP_COLUMNS else text).otherwise(of_file.get(name, F.lit(None)))
 
     return as_text_lines(lines.select(*[value(name).alias(name) for name in columns]))
 
