@@ -1,7 +1,7 @@
 """Page text of PDF reports, extracted on the executors.
 
 ``pdf_pages`` is an Arrow-batched pandas UDF returning one text per page in
-page-tree order. It reads text-only PDFs whose page content streams are
+page-tree order. The reader is an argument; the one here reads text-only PDFs whose page content streams are
 plain or Flate-compressed and drawn with the text operators (``Tj``, ``TJ``,
 ``'``, ``"``); a blank page gives ''. A file that cannot be read as a whole
 (random bytes, truncation, missing objects, unsupported filters) gives no
@@ -10,8 +10,11 @@ pages and an error text, so it is counted rather than silently lost.
 
 from __future__ import annotations
 
+import io
 import re
 import zlib
+from collections.abc import Callable
+from importlib.util import find_spec
 
 import pandas as pd
 from pyspark.sql import Column
@@ -23,6 +26,9 @@ PAGES_TYPE = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+#: Turns the bytes of a file into the text of its pages.
+Extractor = Callable[[bytes], list[str]]
+
 _OBJECT = re.compile(rb"(\d+)\s+(\d+)\s+obj\b(.*?)\bendobj", re.S)
 _REF = re.compile(rb"(\d+)\s+\d+\s+R")
 _STREAM = re.compile(rb"stream\r?\n(.*?)\r?\n?endstream", re.S)
@@ -150,23 +156,34 @@ def extract_pages(data: bytes) -> list[str]:
     return texts
 
 
-def _pages_or_error(data) -> tuple[list[str], str | None]:
+def pypdf_pages(data: bytes) -> list[str]:
+    """Text of every page, read by the pypdf library."""
+    from pypdf import PdfReader
+
+    return [page.extract_text() or "" for page in PdfReader(io.BytesIO(data)).pages]
+
+
+def _pages_or_error(data, extract: Extractor) -> tuple[list[str], str | None]:
     if data is None:
         return [], "no content"
     try:
-        return extract_pages(bytes(data)), None
+        return extract(bytes(data)), None
     except Exception as exc:
         # Any failure loses this file only: it yields no pages and the error
         # is kept, so one corrupt report never stops the job.
         return [], f"{type(exc).__name__}: {exc}"
 
 
-@F.pandas_udf(PAGES_TYPE)
-def _pdf_pages_udf(content: pd.Series) -> pd.DataFrame:
-    results = [_pages_or_error(x) for x in content]
-    return pd.DataFrame({"pages": [r[0] for r in results], "error": [r[1] for r in results]})
+def pdf_pages(content: Column, extract: Extractor | None = None) -> Column:
+    """``struct<pages: array<string>, error: string>`` for a binary PDF column.
+
+    ``extract`` gives the page texts of a file. By default that is the pypdf
+    library where it is installed, and else ``extract_pages``."""
+    chosen = extract or (pypdf_pages if find_spec("pypdf") else extract_pages)
 
+    @F.pandas_udf(PAGES_TYPE)
+    def pages(content: pd.Series) -> pd.DataFrame:
+        results = [_pages_or_error(x, chosen) for x in content]
+        return pd.DataFrame({"pages": [r[0] for r in results], "error": [r[1] for r in results]})
 
-def pdf_pages(content: Column) -> Column:
-    """``struct<pages: array<string>, error: string>`` for a binary PDF column."""
-    return _pdf_pages_udf(content)
+    return pages(content)

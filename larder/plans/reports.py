@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import basename
-from larder.operators.pdf import pdf_pages
-from larder.operators.spread import limit_arrow_batches, spread_for_python
+from larder.operators.pdf import Extractor, pdf_pages
+from larder.operators.spread import spread_for_python
 from larder.sources.binary import has_pdf_header, has_pdf_trailer, is_report_name
 from larder.sources.raw import raw_table
 from larder.sources.tables import TableStore
@@ -19,10 +19,6 @@ BRONZE_COMMENT = "Landed report PDFs as whole binary files with name, size and m
 DOCUMENTS_COMMENT = "Report page text, one row per non-empty page, numbered from 1"
 BRONZE_COLUMNS = ["path", "filename", "length", "modified_at", "content"]
 
-# Rows per Arrow batch for the page extractor: reports can be several
-# hundred KB each, so batches stay small.
-PDF_BATCH_ROWS = 64
-
 
 def report_bronze(files: DataFrame) -> DataFrame:
     """Non-empty '.pdf' files not starting with '_', with name, size and
@@ -37,17 +33,18 @@ def report_bronze(files: DataFrame) -> DataFrame:
     )
 
 
-def with_pages(bronze: DataFrame) -> DataFrame:
+def with_pages(bronze: DataFrame, extract: Extractor | None = None) -> DataFrame:
     """Each report with its page texts and any extraction error; the bytes
     are dropped right after parsing."""
-    parsed = spread_for_python(bronze).select("path", "filename", "length", pdf_pages(F.col("content")).alias("p"))
+    parsed = spread_for_python(bronze).select("path", "filename", "length", pdf_pages(F.col("content"), extract).alias("p"))
     return parsed.select("path", "filename", "length", F.col("p.pages").alias("pages"), F.col("p.error").alias("error"))
 
 
-def grocery_documents(bronze: DataFrame) -> DataFrame:
+def grocery_documents(bronze: DataFrame, extract: Extractor | None = None) -> DataFrame:
     """One row per non-empty page, numbered from 1 before blank pages are
-    dropped, so numbering keeps the gaps."""
-    paged = with_pages(bronze)
+    dropped, so numbering keeps the gaps. ``extract`` turns the bytes of a
+    file into the text of its pages (see ``pdf_pages``)."""
+    paged = with_pages(bronze, extract)
     exploded = paged.select(
         "filename",
         F.col("path").alias("source_path"),
@@ -101,7 +98,6 @@ def report_bronze_ingest_job(spark: SparkSession, tables_dir: str, store: TableS
 
 
 def save_documents(store: TableStore, bronze: DataFrame) -> DataFrame:
-    limit_arrow_batches(store.spark, PDF_BATCH_ROWS)
     return store.save(grocery_documents(bronze), "grocery_documents", DOCUMENTS_COMMENT, DOCUMENT_RULES)
 
 
@@ -112,7 +108,6 @@ def grocery_documents_job(spark: SparkSession, tables_dir: str, store: TableStor
 
 
 def report_page_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    limit_arrow_batches(spark, PDF_BATCH_ROWS)
     return report_page_counts(report_bronze(report_files(spark, tables_dir)))
 
 

@@ -2,17 +2,17 @@
 only the series the new lines touch.
 
 The store keeps the bronze current lines and the gold summary, both
-partitioned by a hash bucket of the series (state, industry). New lines are
-folded into bronze per observation key (the newest line wins, so folding is
-the same as rebuilding), the touched series are recomputed whole, and only
-their buckets are rewritten; untouched series keep their stored rows.
+partitioned by series (state and industry, as many as the standard request
+has). New lines are folded into bronze per observation key (the newest line
+wins, so folding is the same as rebuilding), and only the touched series are
+recomputed and rewritten; the files of all others stay as they are.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.codes import INDUSTRIES, STATES
@@ -21,64 +21,59 @@ from larder.plans.observations import current_lines, slice_series
 from larder.plans.retail import OBSERVATION_KEY, RETAIL_REQUEST, RETAIL_START, retail_summary, retail_turnover
 from larder.session import path_exists
 
-BUCKETS = 64
 
-
-def _bucket(state, industry, buckets: int) -> "F.Column":
-    return F.pmod(F.xxhash64(state, industry), F.lit(buckets)).cast("int")
+def _series(state: Column, industry: Column) -> Column:
+    return F.concat_ws(" - ", state, industry)
 
 
 class SummaryStore:
     """Bronze lines and the retail summary stored below ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.buckets = buckets
         self.bronze_path = f"{self.folder}/bronze"
         self.summary_path = f"{self.folder}/summary"
         self.runs = 0
         self.staging_root = f"{self.folder}/staging/{uuid.uuid4().hex}"
 
-    def _bronze_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(
-            "bucket", _bucket(decode(F.col("REGION"), STATES), decode(F.col("INDUSTRY"), INDUSTRIES), self.buckets)
-        )
+    def _with_series(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("series", _series(decode(F.col("REGION"), STATES), decode(F.col("INDUSTRY"), INDUSTRIES)))
 
     def _write(self, df: DataFrame, path: str, stage: str) -> None:
         staged = f"{self.staging_root}/{self.runs:04d}/{stage}"
         df.write.parquet(staged)
-        # The in-place update: only the buckets present in ``df`` are replaced.
+        # The in-place update: only the series present in ``df`` are replaced.
         (
             self.spark.read.parquet(staged).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+            .option("partitionOverwriteMode", "dynamic").partitionBy("series").parquet(path)
         )
 
     def build(self, lines: DataFrame) -> DataFrame:
         """Full build from landed lines."""
-        bronze = self._bronze_bucket(current_lines(slice_series(lines, RETAIL_REQUEST, RETAIL_START), OBSERVATION_KEY))
+        bronze = self._with_series(current_lines(slice_series(lines, RETAIL_REQUEST, RETAIL_START), OBSERVATION_KEY))
         self._write(bronze, self.bronze_path, "bronze")
         self._write_summary(self.spark.read.parquet(self.bronze_path))
         self.runs += 1
         return self.summary()
 
     def _write_summary(self, bronze: DataFrame) -> None:
-        summary = retail_summary(retail_turnover(bronze.drop("bucket")))
-        self._write(summary.withColumn("bucket", _bucket(F.col("state"), F.col("industry"), self.buckets)), self.summary_path, "summary")
+        summary = retail_summary(retail_turnover(bronze.drop("series")))
+        self._write(summary.withColumn("series", _series(F.col("state"), F.col("industry"))), self.summary_path, "summary")
 
     def apply(self, new_lines: DataFrame) -> DataFrame:
-        """Fold newly landed lines in and rewrite only the touched buckets."""
-        incoming = self._bronze_bucket(slice_series(new_lines, RETAIL_REQUEST, RETAIL_START))
+        """Fold newly landed lines in and rewrite only the touched series."""
+        incoming = self._with_series(slice_series(new_lines, RETAIL_REQUEST, RETAIL_START))
         staged = f"{self.staging_root}/{self.runs:04d}/incoming"
         incoming.write.parquet(staged)
         incoming = self.spark.read.parquet(staged)
-        # At most ``buckets`` values: safe to broadcast; the semi-join on the
-        # partition column prunes untouched buckets when reading.
-        touched = F.broadcast(incoming.select("bucket").distinct())
-        stored = self.spark.read.parquet(self.bronze_path).join(touched, "bucket", "left_semi")
+        # At most the series of the request, 48 names: safe to broadcast; the semi-join on the
+        # partition column prunes untouched series when reading.
+        touched = F.broadcast(incoming.select("series").distinct())
+        stored = self.spark.read.parquet(self.bronze_path).join(touched, "series", "left_semi")
         folded = current_lines(stored.unionByName(incoming), OBSERVATION_KEY)
         self._write(folded, self.bronze_path, "bronze")
-        self._write_summary(self.spark.read.parquet(self.bronze_path).join(touched, "bucket", "left_semi"))
+        self._write_summary(self.spark.read.parquet(self.bronze_path).join(touched, "series", "left_semi"))
         self.runs += 1
         return self.summary()
 
@@ -88,4 +83,4 @@ class SummaryStore:
             schema = ("state string, industry string, month date, turnover_millions double, year int, quarter int, "
                       "turnover_3m_avg double, turnover_12m_avg double, yoy_growth_pct double")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.summary_path).drop("bucket")
+        return self.spark.read.parquet(self.summary_path).drop("series")

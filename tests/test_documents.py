@@ -34,6 +34,13 @@ def make_pdf(pages: list[str], compress: bool = False) -> bytes:
     return out + b"trailer\n<< /Root 1 0 R >>\n%%EOF\n"
 
 
+def test_pages_come_from_the_chosen_extractor(spark):
+    bronze = spark.createDataFrame([("/r/a.pdf", "a.pdf", 5, b"x|y"), ("/r/b.pdf", "b.pdf", 5, b"z")], "path string, filename string, length bigint, content binary")
+    split = lambda data: data.decode().split("|")
+    got = {(r.filename, r.page_number, r.page_text) for r in reports.grocery_documents(bronze, split).collect()}
+    assert got == {("a.pdf", 1, "x"), ("a.pdf", 2, "y"), ("b.pdf", 1, "z")}
+
+
 def test_extract_plain_and_flate_pages():
     pages = ["First page of text", "", "short", "a (b) c\\d\nsecond line"]
     assert extract_pages(make_pdf(pages)) == pages

@@ -5,6 +5,7 @@ streamed ingestion equals the batch bronze step."""
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def test_merge_restart_and_batch_size_do_not_matter(spark, tmp_path):
 def test_partial_refresh_equals_full_rebuild(spark, tmp_path):
     lines = retail.retail_lines(spark, tables_dir("odd"))
     split = utc_instant("2020-01-01 00:00:00")
-    store = SummaryStore(spark, str(tmp_path / "store"), buckets=8)
+    store = SummaryStore(spark, str(tmp_path / "store"))
     store.build(lines.filter(F.col("landed_at") < split))
     before = {(r.state, r.industry): r for r in store.summary().groupBy("state", "industry").count().collect()}
     refreshed = store.apply(lines.filter(F.col("landed_at") >= split))
@@ -43,6 +44,24 @@ def test_partial_refresh_equals_full_rebuild(spark, tmp_path):
     assert before
 
 
+def test_refresh_leaves_files_of_other_series(spark, tmp_path):
+    lines = retail.retail_lines(spark, tables_dir("sf0.01"))
+    store = SummaryStore(spark, str(tmp_path / "store"))
+    store.build(lines)
+    series = spark.read.parquet(store.bronze_path).select("series", "REGION", "INDUSTRY").distinct().collect()
+    one = min(series)
+    assert len(series) > 1
+
+    def files():
+        return {p for folder in ("bronze", "summary") for p in (tmp_path / "store" / folder).rglob("*.parquet")}
+
+    before = files()
+    newer = lines.filter((F.col("REGION") == one.REGION) & (F.col("INDUSTRY") == one.INDUSTRY)).withColumn("landed_at", F.col("landed_at") + F.expr("interval 9 years"))
+    store.apply(newer.withColumn("OBS_VALUE", F.lit("1")))
+    changed = {unquote(p.parent.name) for p in before ^ files()}
+    assert changed == {f"series={one.series}"}
+
+
 def _land(files, folder):
     for r in files.collect():
         target = os.path.join(folder, r.path.lstrip("/"))
