@@ -220,8 +220,9 @@ def cross_page_duplicate_links(cutoff_links: DataFrame) -> DataFrame:
 def slug_collisions(cutoff_links: DataFrame) -> DataFrame:
     """Slugs (landing file names) shared by two or more distinct urls."""
     distinct = cutoff_links.select(url_slug(F.col("url")).alias("slug"), "url").distinct()
-    out = distinct.groupBy("slug").agg(F.count(F.lit(1)).alias("urls"), F.sort_array(F.collect_list("url")).alias("url_list"))
-    return out.filter(F.col("urls") >= 2)
+    # Urls are gathered only for the few slugs that collide.
+    shared = distinct.groupBy("slug").agg(F.count(F.lit(1)).alias("urls")).filter(F.col("urls") >= 2)
+    return distinct.join(shared, "slug").groupBy("slug", "urls").agg(F.sort_array(F.collect_list("url")).alias("url_list"))
 
 
 def crawl_fetch_outcomes(cutoff_links: DataFrame, notice_pages: DataFrame) -> DataFrame:

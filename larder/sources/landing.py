@@ -72,7 +72,7 @@ def write_manifest(manifest: DataFrame, folder: str) -> str:
     scans of the landed files never see it. Earlier runs' manifests stay."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     path = f"{folder.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
-    manifest.coalesce(1).write.json(path)
+    manifest.repartition(1).write.json(path)
     return path
 
 
