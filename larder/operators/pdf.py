@@ -163,7 +163,7 @@ def pypdf_pages(data: bytes) -> list[str]:
     return [page.extract_text() or "" for page in PdfReader(io.BytesIO(data)).pages]
 
 
-def _pages_or_error(data, extract: Extractor) -> tuple[list[str], str | None]:
+def _pages_or_error(data, extract: Extractor = extract_pages) -> tuple[list[str], str | None]:
     if data is None:
         return [], "no content"
     try:
