@@ -26,7 +26,7 @@ from larder.sources.raw import raw_table
 NEVER = 1 << 40
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that vocabulary files write for each byte: printable Latin-1
     characters stand for themselves, all others for letters from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -40,7 +40,7 @@ class Vocabulary:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             data = json.load(file)
-        letters = _byte_letters()
+        letters = byte_letters()
         vocab = data["model"]["vocab"]
         as_bytes = {name: bytes(map(letters.__getitem__, name)) for name in vocab}
         self.tokens = {as_bytes[name]: i for name, i in vocab.items()}
