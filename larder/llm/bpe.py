@@ -174,12 +174,18 @@ def encode(text: Column, vocabulary: str) -> Column:
     return encoded(text)
 
 
+@lru_cache(maxsize=2)
+def _token_texts(path: str) -> list[bytes]:
+    """The bytes of each token, by id; all that decoding needs."""
+    return Vocabulary(path).text
+
+
 def decode(ids: Column, vocabulary: str) -> Column:
     """The text of packed token ids, special tokens included. Null is empty."""
 
     @F.pandas_udf("string")
     def decoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = _vocabulary(vocabulary)[0].text.__getitem__
+        token = _token_texts(vocabulary).__getitem__
         for part in parts:
             yield pd.Series(
                 [b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())).decode("utf-8", "replace") for x in part],

@@ -19,6 +19,9 @@ from tokenizers import Tokenizer
 #: How byte-level tokenizers of this family cut text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: What a remembered piece or word takes besides its letters and ids, in bytes.
+ENTRY_BYTES = 200
+
 #: Where a text with runs of spaces may be cut: before a single space.
 BETWEEN_WORDS = regex.compile(r"(?<=\S)(?= \S)")
 
@@ -39,16 +42,16 @@ class _Numbers(dict):
 class PieceTable:
     """Token ids of the pieces seen so far.
 
-    ``encode`` turns new pieces into ids. Up to ``limit`` pieces are
-    remembered; then the table starts again, so its memory stays bounded.
+    ``encode`` turns new pieces into ids. When the pieces take about ``limit``
+    bytes the table starts again, so its memory stays bounded.
     With ``spaced`` false, spaces have no tokens and don't go with a piece."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], spaced: bool = True, limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], spaced: bool = True, limit: int = 100_000_000):
         self.encode, self.spaced, self.limit = encode, spaced, limit
         self._clear()
 
     def _clear(self) -> None:
-        self.size, self.pending = 0, []
+        self.size, self.held, self.pending = 0, 0, []
         self.first = _Numbers("", self.pending, self)
         self.later = _Numbers(" ", self.pending, self) if self.spaced else self.first
         self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
@@ -64,10 +67,11 @@ class PieceTable:
             flat = np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))
             self.ids, self.counts = np.concatenate([self.ids, flat]), np.concatenate([self.counts, counts])
             self.size += len(found)
+            self.held += ENTRY_BYTES * len(found) + sum(map(len, self.pending)) + 4 * len(flat)
             self.pending.clear()
 
     def _pieces(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        if self.size > self.limit:
+        if self.held > self.limit:
             self._clear()
         numbers: list[int] = []
         ends = [0]
@@ -103,18 +107,21 @@ class PieceTable:
 class WordTable:
     """Encodes pieces by the tokens of their words, so that words which come in
     many pieces are encoded once. Words must be such that tokens never span two
-    of them. Up to ``limit`` words are remembered; then the table starts again."""
+    of them. When the words take about ``limit`` bytes the table starts again."""
 
-    def __init__(self, words_of: Callable[[str], Sequence[str]], encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 500_000):
+    def __init__(self, words_of: Callable[[str], Sequence[str]], encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 50_000_000):
         self.words_of, self.encode, self.limit = words_of, encode, limit
         self.known: dict[str, tuple[int, ...]] = {}
+        self.held = 0
 
     def __call__(self, pieces: Sequence[str]) -> list[Sequence[int]]:
-        if len(self.known) > self.limit:
+        if self.held > self.limit:
             self.known.clear()
+            self.held = 0
         known, parts = self.known, list(map(self.words_of, pieces))
         new = list(dict.fromkeys(word for words in parts for word in words if word not in known))
         known.update(zip(new, map(tuple, self.encode(new)), strict=True))
+        self.held += ENTRY_BYTES * len(new) + 2 * sum(map(len, new))
         return [known[words[0]] if len(words) == 1 else [i for word in words for i in known[word]] for words in parts]
 
 

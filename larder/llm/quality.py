@@ -95,7 +95,8 @@ def fit_quality(training: DataFrame) -> QualityRules:
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A quality score for every document, learned from four fifths of the labels."""
+    """A quality score for every document, learned from four fifths of the labels.
+    Null and empty texts are scored by the statistics of an empty text."""
     docs = raw_table(spark, tables_dir, "documents").select("doc_id", "text")
     rules = fit_quality(training_documents(docs, raw_table(spark, tables_dir, "labels"), "quality"))
     # A higher-order function binds the statistics once for all rules.

@@ -19,7 +19,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """``df``, written once to the shared folder and read from there."""
     path = f"{work_dir(df.sparkSession, job)}/table"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Remove tables that ``stored`` returned and that nothing will read again."""
+    for table in tables:
+        if table is not None:
+            jvm, conf = table.sparkSession.sparkContext._jvm, table.sparkSession.sparkContext._jsc.hadoopConfiguration()
+            path = jvm.org.apache.hadoop.fs.Path(table.stored_at)
+            path.getFileSystem(conf).delete(path, True)
 
 
 def _is_file_scan(df: DataFrame) -> bool:

@@ -14,25 +14,22 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.pieces import PieceTable, library_encoder, text_runs
+from larder.llm.pieces import text_runs
 from larder.llm.simple8b import pack, unpack
+from larder.llm.word_ends import WordEndEncoder
 from larder.session import work_dir
 from larder.sources.raw import raw_table
 
-#: How the tokenizer file with word ends cuts text into words; it drops white space.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 END_ID = 2
 
 
 @lru_cache(maxsize=2)
-def _table(path: str) -> PieceTable:
-    encode = library_encoder(path, WORDS)
-    return PieceTable(lambda pieces: encode([p.lower() if p.isascii() and "<" not in p else p for p in pieces]), spaced=False)
+def _encoder(path: str) -> WordEndEncoder:
+    return WordEndEncoder(path)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
@@ -42,7 +39,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     file that drops white space. Null texts count as empty."""
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, file, segment = _table(tokenizer), TaskContext.get().partitionId(), 0
+        table, file, segment = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         for part in parts:
             for first, texts in text_runs(part.column("text").to_pylist()):
                 ids, bounds = table.ids_of(texts)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.labelled import constant_score, fold, occurrences, training_documents
+from larder.llm.storage import keyed_rows, stored
 from larder.sources.raw import raw_table
 
 THRESHOLD = 0.5
@@ -110,14 +111,21 @@ def fit_toxicity(training: DataFrame) -> ToxicityModel:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` without those that score ``THRESHOLD`` or more; all columns stay."""
-    return model.score(docs, F.col("text"), {"doc": F.struct(*[F.col(f"`{c}`") for c in docs.columns])}).filter(
-        F.col("score") < THRESHOLD
-    ).select("doc.*")
+    """``docs`` without those that score ``THRESHOLD`` or more; all columns stay.
+    A model without labels of both kinds can't tell texts apart, so it drops none.
+
+    Scores are stored first: a filter on them would compute the features again
+    for each part of its condition."""
+    if model.trees is None:
+        return docs
+    rows = keyed_rows(docs, "toxicity")
+    scores = stored(model.score(rows, F.col("doc.text"), {"key": F.col("key")}), "toxicity")
+    return rows.join(scores.filter(F.col("score") >= THRESHOLD).select("key"), "key", "left_anti").select("doc.*")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A toxicity score for every document, learned from four fifths of the labels."""
+    """A toxicity score for every document, learned from four fifths of the labels.
+    Null and empty texts are scored as texts without any of the features."""
     docs = raw_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = fit_toxicity(training_documents(docs, raw_table(spark, tables_dir, "labels"), "toxic"))
     return model.score(docs, F.col("text"), {"doc_id": F.col("doc_id")}).select(

@@ -65,7 +65,9 @@ def test_toxic_documents_are_dropped_and_clean_ones_stay(spark):
 
 def test_models_without_labels_give_one_score(spark):
     none = spark.createDataFrame([], "fold int, text string, label double")
-    assert drop_toxic(documents(spark, ODD), fit_toxicity(none)).count() == 0
+    only_toxic = spark.createDataFrame([(1, "word", 1.0)], "fold int, text string, label double")
+    for labels in (none, only_toxic):  # nothing tells texts apart, so all stay
+        assert drop_toxic(documents(spark, ODD), fit_toxicity(labels)).count() == len(ODD)
     assert fit_quality(none).weights == []
 
 

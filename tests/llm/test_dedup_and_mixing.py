@@ -1,14 +1,16 @@
+import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
 from larder.llm.exact_dedup import copy_groups, drop_copies
 from larder.llm.mixing import cycled_weights, mix, mixed_documents, source_targets
-from larder.llm.shingle_join import drop_near_copies, near_copy_groups, parity_sketches
+from larder.llm.shingle_join import MARGIN, drop_near_copies, near_copy_groups, parity_sketches
 from larder.llm.shingles import shingle_sets
-from larder.llm.storage import keyed_rows, lower_ascii
+from larder.llm.storage import ASCII_UPPER, keyed_rows, lower_ascii
 from tests.llm.rows import ODD, SCHEMA, documents, words
 
 
@@ -34,7 +36,24 @@ def test_components_of_a_chain_and_a_star(spark):
     assert len(found) == 60
 
 
-def test_near_copies_match_brute_force(spark):
+def test_exact_groups_match_brute_force(spark):
+    chosen, rows = random.Random(7), list(ODD)
+    for i in range(300):  # texts around the size of blocks, many equal but for case or their last letter
+        text = "".join(words(chosen.randrange(6), 1 + chosen.choice([1, 200, 204, 205, 409, 800])))
+        rows.append((20 + i, text.upper() if chosen.random() < 0.3 else text[: -1 - chosen.randrange(2)], "a"))
+    lower = str.maketrans(ASCII_UPPER, ASCII_UPPER.lower())
+    members = {}
+    for i, text, _ in rows:
+        members.setdefault((text or "").translate(lower), []).append(i)
+    found = copy_groups(keyed_rows(documents(spark, rows), "test"), lower_ascii(F.col("doc.text")), F.col("doc.doc_id")).collect()
+    expected = Counter((i, max(x for x in ids if x is not None), len(ids)) for ids in members.values() for i in ids)
+    assert Counter((r.doc_id, r.keep_id, r.group_size) for r in found) == expected
+    assert sum(r.kept for r in found) == len(members)
+
+
+@pytest.mark.parametrize("margin", [MARGIN, -8.0])
+def test_near_copies_match_brute_force(spark, margin):
+    # A negative margin leaves many sets short of segments, so they are looked up apart.
     rows, base = [(0, None, "a"), (1, "", "a"), (2, "two words", "a"), (3, "Two  words", "a"), (3, "Two  words", "a")], words(1, 150)
     for i in range(60):  # copies of one text with up to 12 words changed, and short ones
         text = list(base if i % 3 else base[: 8 + i])
@@ -52,7 +71,7 @@ def test_near_copies_match_brute_force(spark):
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
     docs = documents(spark, rows)
-    found = near_copy_groups(keyed_rows(docs, "test"), F.col("doc.doc_id"), F.col("doc.text")).collect()
+    found = near_copy_groups(keyed_rows(docs, "test"), F.col("doc.doc_id"), F.col("doc.text"), margin=margin).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(sets[i]), group[i]) for i in sets}
     assert sorted(r.doc_id for r in drop_near_copies(docs).collect()) == sorted(set(group.values()))
 
