@@ -52,18 +52,19 @@ def pct_change(cur: Column, prev: Column) -> Column:
     )
 
 
-def _aggregate(value: Column, function, window: WindowSpec | None) -> tuple[Column, Column, Column]:
+def _aggregate(value: Column, function, window: WindowSpec | None, decimal: Column | None = None) -> tuple[Column, Column, Column]:
     """Whether some value has no exact decimal, and the aggregates of the
     decimals and of the doubles."""
     over = (lambda c: c) if window is None else (lambda c: c.over(window))
-    inexact = over(F.count_if(value.isNotNull() & exact(value).isNull())) > 0
-    return inexact, over(function(exact(value))), over(function(value))
+    decimal = exact(value) if decimal is None else decimal
+    return over(F.count(value)) > over(F.count(decimal)), over(function(decimal)), over(function(value))
 
 
-def exact_mean(value: Column, window: WindowSpec | None = None) -> Column:
+def exact_mean(value: Column, window: WindowSpec | None = None, decimal: Column | None = None) -> Column:
     """Mean of the non-null values of a group or window, rounded half away from
-    zero to 2 places; null when every value is null."""
-    inexact, decimal, double = _aggregate(value, F.avg, window)
+    zero to 2 places; null when every value is null. ``decimal`` may name a column
+    that holds ``exact(value)``, so that several windows share the conversion."""
+    inexact, decimal, double = _aggregate(value, F.avg, window, decimal)
     return F.when(inexact, F.round(double, 2)).otherwise(round2(decimal))
 
 

@@ -8,12 +8,14 @@ window partition is bounded by the calendar, not by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.codes import INDUSTRIES, STATE_NAMES, STATES
 from larder.functions.codes import decode
-from larder.functions.numbers import exact_sum, pct_change, ratio_pct, to_measure
+from larder.functions.numbers import exact, exact_sum, pct_change, ratio_pct, to_measure
 from larder.functions.periods import is_valid_month, month_number, parse_month, utc_instant, utc_wall_clock
 from larder.operators.windows import calendar_change, calendar_mean, period_change, rolling_mean
 from larder.plans.observations import (
@@ -62,11 +64,13 @@ def retail_bronze(lines: DataFrame, request: dict = RETAIL_REQUEST, start_period
     return current_lines(slice_series(lines, request, start_period), OBSERVATION_KEY)
 
 
-def retail_turnover(bronze: DataFrame, states: dict = STATES, industries: dict = INDUSTRIES) -> DataFrame:
+def retail_turnover(bronze: DataFrame, states: dict = STATES, industries: dict = INDUSTRIES, keep: Sequence[str | Column] = ()) -> DataFrame:
     """Decode codes to names, the period to a month date, the value to a
-    double (null when not a finite number), plus year and quarter."""
+    double (null when not a finite number), plus year and quarter. The columns
+    ``keep`` stay in front of them."""
     month = parse_month(F.col("TIME_PERIOD"))
     return bronze.select(
+        *keep,
         decode(F.col("REGION"), states).alias("state"),
         decode(F.col("INDUSTRY"), industries).alias("industry"),
         month.alias("month"),
@@ -85,11 +89,11 @@ def retail_summary(turnover: DataFrame) -> DataFrame:
     Rows, not months, are counted, within each (state, industry) ordered by
     month then value, nulls first. All three share one sort and window."""
     order = [F.col("month"), F.col("turnover_millions")]
-    value = F.col("turnover_millions")
-    return turnover.select(
-        "*",
-        rolling_mean(value, SERIES, order, 3).alias("turnover_3m_avg"),
-        rolling_mean(value, SERIES, order, 12).alias("turnover_12m_avg"),
+    value, decimal = F.col("turnover_millions"), F.col("exact_millions")
+    return turnover.withColumn("exact_millions", exact(value)).select(
+        *turnover.columns,
+        rolling_mean(value, SERIES, order, 3, decimal).alias("turnover_3m_avg"),
+        rolling_mean(value, SERIES, order, 12, decimal).alias("turnover_12m_avg"),
         period_change(value, SERIES, order, 12).alias("yoy_growth_pct"),
     )
 
@@ -98,11 +102,11 @@ def retail_summary_calendar(turnover: DataFrame) -> DataFrame:
     """Rolling 3- and 12-month means and growth against exactly 12 calendar
     months earlier, so a missing month never shifts the comparison."""
     n = month_number(F.col("month"))
-    value = F.col("turnover_millions")
-    return turnover.select(
-        "*",
-        calendar_mean(value, SERIES, n, 3).alias("avg_3m"),
-        calendar_mean(value, SERIES, n, 12).alias("avg_12m"),
+    value, decimal = F.col("turnover_millions"), F.col("exact_millions")
+    return turnover.withColumn("exact_millions", exact(value)).select(
+        *turnover.columns,
+        calendar_mean(value, SERIES, n, 3, decimal).alias("avg_3m"),
+        calendar_mean(value, SERIES, n, 12, decimal).alias("avg_12m"),
         calendar_change(value, SERIES, n, 12).alias("yoy_pct"),
     )
 

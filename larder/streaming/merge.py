@@ -3,12 +3,12 @@ current values, resumable after a stop.
 
 Releases (source files) are applied in landing order, a set number at a time.
 Pending lines are written once, by batch, and each batch reads only its own
-folder. The current-values table is stored as Parquet partitioned by the
-period's year; a batch rewrites only the years it touches (dynamic partition
-overwrite) after staging the merged rows, then records the applied releases in
-a progress table. Applying a batch twice gives the same table (the newest line
-wins and seen values form a set), so a stop between the rewrite and the
-progress record is harmless: the batch is applied again on restart.
+folder. The current-values table has a part for each year of the periods. A
+batch writes new parts for the years it touches and publishes them as one new
+version of the table, then records the applied releases in a progress table. A
+stop at any point leaves the version before or after the batch. Applying a batch
+twice gives the same table (the newest line wins and seen values form a set), so
+a stop between the two steps is harmless: the batch is applied again on restart.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.session import path_exists
+from larder.sources.versions import VersionedTable
 
 NULL_VALUE = "\u0000null"
 RELEASES_PER_BATCH = 50
@@ -32,32 +33,21 @@ class ReleaseMerge:
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
         self.carry = list(carry)
-        self.current_path = f"{self.folder}/current"
+        text = ", ".join(f"`{c}` string" for c in self.keys + ["OBS_VALUE"] + self.carry)
+        self.table = VersionedTable(spark, f"{self.folder}/current", f"{text}, landed_at timestamp, seen array<string>")
         self.progress_path = f"{self.folder}/progress"
 
     # -- stored state -------------------------------------------------------
-    def _exists(self, path: str) -> bool:
-        return path_exists(self.spark, path)
-
     def applied(self) -> DataFrame:
         """Releases already merged (``source_file``)."""
-        if not self._exists(self.progress_path):
+        if not path_exists(self.spark, self.progress_path):
             return self.spark.createDataFrame([], "source_file string")
         return self.spark.read.schema("source_file string").parquet(self.progress_path)
 
-    def _stored(self) -> DataFrame:
-        """The stored table; the year partition stays text (no type inference).
-        Empty until the first batch is applied."""
-        text = ", ".join(f"`{c}` string" for c in self.keys + ["OBS_VALUE"] + self.carry)
-        schema = f"{text}, landed_at timestamp, seen array<string>, year string"
-        if not self._exists(self.current_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.current_path)
-
     def current(self) -> DataFrame:
-        """The stored current values, with ``revisions``."""
-        stored = self._stored()
-        return stored.select(
+        """The stored current values, with ``revisions``; empty until the first
+        batch is applied."""
+        return self.table.read().select(
             *self.keys, "OBS_VALUE", *self.carry, "landed_at",
             (F.size("seen") - 1).cast("bigint").alias("revisions"),
         )
@@ -72,26 +62,15 @@ class ReleaseMerge:
             F.collect_set(F.coalesce(F.col("OBS_VALUE"), F.lit(NULL_VALUE))).alias("seen"),
         )
 
-    def _apply(self, lines: DataFrame, staged: str) -> None:
-        # The year names a folder and is never empty: an empty one reads back as null.
-        year = F.coalesce(F.nullif(F.substring("TIME_PERIOD", 1, 4), F.lit("")), F.lit("none"))
-        incoming = self._condense(lines).withColumn("year", year).persist()
-        try:
-            stored = self._stored().join(incoming.select("year").distinct(), "year", "left_semi")
-            parts = stored.select(
-                *self.keys, F.struct("landed_at", "OBS_VALUE", *self.carry).alias("best"), "seen", "year"
-            ).unionByName(incoming)
-            merged = parts.groupBy(*self.keys, "year").agg(
-                F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")
-            ).select(*self.keys, "best.OBS_VALUE", *[f"best.{c}" for c in self.carry], "best.landed_at", "seen", "year")
-            merged.write.parquet(staged)
-        finally:
-            incoming.unpersist()
-        # The upsert itself: only the touched year partitions are replaced.
-        (
-            self.spark.read.parquet(staged).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(self.current_path)
-        )
+    def _apply(self, lines: DataFrame) -> None:
+        # Periods that don't begin with a year share one part.
+        year = F.when(F.col("TIME_PERIOD").rlike("^[0-9]{4}"), F.substring("TIME_PERIOD", 1, 4)).otherwise(F.lit("other"))
+        years = [row[0] for row in lines.filter("TIME_PERIOD IS NOT NULL").select(year).distinct().collect()]
+        rows = self.table.read(parts=years).select(*self.keys, F.struct("landed_at", "OBS_VALUE", *self.carry).alias("best"), "seen")
+        merged = rows.unionByName(self._condense(lines)).groupBy(*self.keys).agg(
+            F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")
+        ).select(*self.keys, "best.OBS_VALUE", *[f"best.{c}" for c in self.carry], "best.landed_at", "seen")
+        self.table.publish(self.table.write(merged, year))
 
     def run(self, lines: DataFrame, releases_per_batch: int = RELEASES_PER_BATCH, max_batches: int | None = None) -> int:
         """Apply the releases not yet merged, oldest first, ``releases_per_batch``
@@ -113,6 +92,6 @@ class ReleaseMerge:
         batches = 0 if last is None else last + 1
         for batch in range(batches):
             part = staged.filter(F.col("batch") == batch)
-            self._apply(part, f"{root}/merged-{batch}")
+            self._apply(part)
             part.select("source_file").distinct().write.mode("append").parquet(self.progress_path)
         return batches
