@@ -10,6 +10,7 @@ Local and mounted folders use the operating system; other URIs (``hdfs://``,
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BAD_NAMES = ("", ".", "..")
+#: Bytes of a file name that every store takes.
+NAME_BYTES = 255
 
 
 def is_safe_name(name: Column) -> Column:
@@ -24,6 +27,26 @@ def is_safe_name(name: Column) -> Column:
     return name.isNotNull() & ~name.isin(*BAD_NAMES) & ~name.contains("/") & ~name.contains("\u0000")
 
 
+def stored_name(name: Column) -> Column:
+    """The name under which a file is stored: its own, or for one of more than
+    ``NAME_BYTES`` bytes its beginning, a hash of the whole name and its ending, so
+    that different names stay different."""
+    ending = F.regexp_extract(name, r"\.[A-Za-z0-9]{1,10}\z", 0)
+    short = F.concat(F.substring(name, 1, 40), F.lit("~"), F.substring(F.sha2(name.cast("binary"), 256), 1, 32), ending)
+    return F.when(F.octet_length(name) <= NAME_BYTES, name).otherwise(short)
+
+
+def arrow_uri(folder: str) -> str:
+    """A folder's address as pyarrow writes it: Spark's ``s3a`` and ``s3n`` are its ``s3``."""
+    scheme, separator, rest = folder.partition("://")
+    return f"s3{separator}{rest}" if separator and scheme in ("s3a", "s3n") else folder
+
+
+def literal_path(path: str) -> str:
+    """A file's path for Spark's readers, which take some characters for patterns."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def _local(folder: str) -> str | None:
     if folder.startswith("file:"):
         return folder[len("file:"):]
@@ -37,13 +60,13 @@ def _write_partition(folder: str):
         fs = None
         if local is None:
             from pyarrow import fs as pafs
-            fs, root = pafs.FileSystem.from_uri(folder)
+            fs, root = pafs.FileSystem.from_uri(arrow_uri(folder))
             fs.create_dir(root, recursive=True)
         else:
             os.makedirs(local, exist_ok=True)
         for name, payload in rows:
             data = payload.encode("utf-8") if isinstance(payload, str) else bytes(payload)
-            tmp_name = f".{name}.{uuid.uuid4().hex}.tmp"
+            tmp_name = f".{uuid.uuid4().hex}.tmp"
             if fs is None:
                 tmp = os.path.join(local, tmp_name)
                 with open(tmp, "wb") as fh:
@@ -60,10 +83,10 @@ def _write_partition(folder: str):
 
 def write_files(df: DataFrame, folder: str, name: str, payload: str) -> None:
     """Write each row's ``payload`` (text as UTF-8, or bytes) to
-    ``folder/<name>``, replacing any file of that name. Rows with unsafe
+    ``folder/<name>`` (see ``stored_name`` for very long names), replacing any file of that name. Rows with unsafe
     names must be filtered out before (see ``is_safe_name``); names must be
     unique, as the last writer of a name wins."""
-    df.select(F.col(name), F.col(payload)).foreachPartition(_write_partition(folder))
+    df.select(stored_name(F.col(name)), F.col(payload)).foreachPartition(_write_partition(folder))
 
 
 def write_manifest(manifest: DataFrame, folder: str) -> str:

@@ -44,6 +44,17 @@ def test_csv_columns_are_matched_by_each_files_header(spark, tmp_path):
         read_sdmx_csv(spark, str(tmp_path), RETAIL_COLUMNS).collect()
 
 
+def test_csv_files_may_have_any_number_of_columns(spark, tmp_path):
+    extra = [f"E{i}" for i in range(200)]
+    names = [*extra[:150], "TIME_PERIOD", *extra[150:], "OBS_VALUE", "source_file"]
+    lines = [",".join(["e"] * 150 + [f"2024-{m:02d}"] + ["e"] * 50 + [str(m), ""]) for m in range(1, 13)]
+    (tmp_path / "wide [1] é.csv").write_text("\n".join([",".join(names), *lines]), encoding="utf-8")
+    found = read_sdmx_csv(spark, str(tmp_path), RETAIL_COLUMNS)
+    assert {(r.TIME_PERIOD, r.OBS_VALUE, r.source_file) for r in found.collect()} == {(f"2024-{m:02d}", str(m), None) for m in range(1, 13)}
+    plan = found.select("OBS_VALUE")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<c201:string>" in plan
+
+
 def test_live_crawl_from_files(spark, tmp_path):
     site_dir = tmp_path / "site"
     notice_dir = site_dir / "food-recalls" / "recall-alert"
