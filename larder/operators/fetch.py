@@ -53,11 +53,20 @@ def _fetch_batches(url_col: str, timeout: float, as_text: bool, delay: float):
     return fetch
 
 
+def in_lanes(df: DataFrame, url: str, host: str, per_host: int, partitions: int) -> DataFrame:
+    """Deal URLs to ``partitions`` so that those of one host lie in at most
+    ``per_host`` of them. A slow host holds up its own lanes only."""
+    lane = F.pmod(F.xxhash64(url), F.lit(per_host))
+    return df.repartition(partitions, F.col(host), lane)
+
+
 def fetch_http(df: DataFrame, url: str = "url", timeout: float = 60.0, parallelism: int = 10,
-               as_text: bool = True, delay: float = 0.0) -> DataFrame:
+               as_text: bool = True, delay: float = 0.0, host: str | None = None, per_host: int = 10) -> DataFrame:
     """Fetch every row's URL once (redirects followed, ``timeout`` seconds,
     optional ``delay`` seconds before each request). ``parallelism``
-    partitions fetch at the same time across the cluster. Adds
+    partitions fetch at the same time across the cluster. With ``host``, a column
+    that names each URL's host, a host's URLs are dealt to at most ``per_host`` of
+    them (see ``in_lanes``), so that it never gets more requests at once. Adds
     ``fetched_at``, ``status``, ``content_type``, ``content`` and ``error``.
     Store the result before using it twice, because Spark may recompute a
     stage and requests are not idempotent."""
@@ -69,7 +78,8 @@ def fetch_http(df: DataFrame, url: str = "url", timeout: float = 60.0, paralleli
         T.StructField("content", payload),
         T.StructField("error", T.StringType()),
     ])
-    fetched = df.repartition(parallelism).mapInPandas(_fetch_batches(url, timeout, as_text, delay), schema)
+    dealt = df.repartition(parallelism) if host is None else in_lanes(df, url, host, per_host, parallelism)
+    fetched = dealt.mapInPandas(_fetch_batches(url, timeout, as_text, delay), schema)
     return fetched.withColumn("fetched_at", F.timestamp_micros("fetched_at"))
 
 

@@ -74,8 +74,8 @@ def listing_cutoff(listing_pages: DataFrame, links: DataFrame, page_size: int =
     # Only the fetch outcome of each page is needed here, not its markup.
     pages = (
         listing_pages.filter((F.col("page") >= 0) & (F.col("page") < max_pages))
-        .select("site", "page", "status", F.col("html").isNotNull().alias("has_html"))
-        .groupBy("site", "page").agg(F.max(F.struct("status", "has_html")).alias("p"))
+        .select("site", "page", "fetched_at", "status", F.col("html").isNotNull().alias("has_html"))
+        .groupBy("site", "page").agg(F.max(F.struct("fetched_at", "status", "has_html")).alias("p"))
         .select("site", "page", "p.status", "p.has_html")
     )
     counts = links.filter(F.col("page") < max_pages).groupBy("site", "page").agg(F.count(F.lit(1)).alias("n"))

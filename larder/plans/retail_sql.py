@@ -208,3 +208,20 @@ joined AS (
 SELECT a.state, a.quarter, a.total_millions, a.cpi_index, a.real_total,
        {pct_change_sql('a.real_total', 'b.real_total')} AS real_yoy_pct
 FROM joined a LEFT JOIN joined b ON a.state = b.state AND b.qn = a.qn - 4"""
+
+TURNOVER_SEASONAL_ADJUSTMENT_SQL = f"""
+WITH merged AS ({RETAIL_OBS_MERGE_SQL}),
+v AS (
+  SELECT INDUSTRY, REGION, strptime(TIME_PERIOD, '%Y-%m')::date AS month, try_cast(trim(OBS_VALUE) AS double) AS x
+  FROM merged WHERE MEASURE = 'M1' AND TSEST = '10' AND FREQ = 'M' AND regexp_full_match(TIME_PERIOD, '[0-9]{{4}}-(0[1-9]|1[0-2])')
+), p AS (SELECT * FROM v WHERE x > 0 AND isfinite(x)),
+t AS (
+  SELECT a.INDUSTRY, a.REGION, a.month, a.x,
+         sum(b.x * CASE WHEN abs(datediff('month', a.month, b.month)) = 6 THEN 0.5 ELSE 1 END) / 12 AS trend, count(*) AS n
+  FROM p a JOIN p b ON a.INDUSTRY = b.INDUSTRY AND a.REGION = b.REGION AND abs(datediff('month', a.month, b.month)) <= 6
+  GROUP BY ALL
+), r AS (SELECT INDUSTRY, REGION, month(month) AS m, avg(x / trend) AS raw FROM t WHERE n = 13 GROUP BY ALL),
+f AS (SELECT *, raw / avg(raw) OVER w AS factor, count(*) OVER w AS months FROM r WINDOW w AS (PARTITION BY INDUSTRY, REGION))
+SELECT p.INDUSTRY, p.REGION, p.month, p.x AS turnover_millions, factor AS seasonal_factor, p.x / factor AS adjusted_millions
+FROM p JOIN f ON p.INDUSTRY = f.INDUSTRY AND p.REGION = f.REGION AND month(p.month) = f.m WHERE months = 12
+"""

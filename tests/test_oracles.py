@@ -19,6 +19,7 @@ from larder.plans import (
     reports_sql,
     retail,
     retail_sql,
+    seasonal,
 )
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import SCALES, duck_for, tables_dir
@@ -55,6 +56,7 @@ CASES = {
         retail_sql.RETAIL_OBS_QUARANTINE_SQL,
     ),
     "retail_merged": (lambda s, d: retail.retail_merged(retail.retail_lines(s, d)), retail_sql.RETAIL_OBS_MERGE_SQL),
+    "turnover_seasonal_adjustment": (seasonal.turnover_seasonal_adjustment_job, retail_sql.TURNOVER_SEASONAL_ADJUSTMENT_SQL),
     "seasonal_factors": (retail.seasonal_factors_job, retail_sql.SEASONAL_FACTORS_SQL),
     "real_food_retail_growth": (deflated.real_food_retail_growth_job, retail_sql.REAL_FOOD_RETAIL_GROWTH_SQL),
     "cpi_series_coverage": (cpi.cpi_series_coverage_job, cpi_sql.CPI_SERIES_COVERAGE_SQL),
