@@ -16,9 +16,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.llm.pieces import WORDS, PieceTable, WordTable, text_runs
 from larder.sources.raw import raw_table
@@ -156,24 +158,6 @@ def _vocabulary(path: str) -> tuple[Vocabulary, PieceTable]:
     return vocabulary, PieceTable(WordTable(vocabulary.words_of, vocabulary.encode_distinct))
 
 
-def encode(text: Column, vocabulary: str) -> Column:
-    """Token ids of each text as packed little-endian unsigned 32-bit integers,
-    by the vocabulary file at that path. Null counts as empty."""
-
-    @F.pandas_udf("binary")
-    def encoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        _, table = _vocabulary(vocabulary)
-        for part in parts:
-            found = []
-            for _, texts in text_runs(part.tolist()):
-                ids, bounds = table.ids_of(texts)
-                data, ends = ids.astype("<u4").tobytes(), (bounds * 4).tolist()
-                found += [data[a:b] for a, b in zip(ends, ends[1:])]
-            yield pd.Series(found, dtype=object)
-
-    return encoded(text)
-
-
 @lru_cache(maxsize=2)
 def _token_texts(path: str) -> list[bytes]:
     """The bytes of each token, by id; all that decoding needs."""
@@ -187,28 +171,49 @@ def decode(ids: Column, vocabulary: str) -> Column:
     def decoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = _token_texts(vocabulary).__getitem__
         for part in parts:
-            yield pd.Series(
-                [b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())).decode("utf-8", "replace") for x in part],
-                dtype=object,
-            )
+            yield pd.Series([_text_of(np.frombuffer(x or b"", "<u4"), token) for x in part], dtype=object)
 
     return decoded(ids)
 
 
-def tokenized(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``docs`` with ``token_ids`` (packed, see ``encode``) and ``n_tokens``;
-    columns of these names are replaced."""
-    return docs.withColumn("token_ids", encode(F.col("text"), vocabulary)).withColumn(
-        "n_tokens", (F.octet_length("token_ids") / 4).cast("long")
-    )
+def _text_of(ids: np.ndarray, token) -> str:
+    return b"".join(map(token, ids.tolist())).decode("utf-8", "replace")
+
+
+def tokenized(docs: DataFrame, vocabulary: str, decoded: str | None = None) -> DataFrame:
+    """``docs`` with ``token_ids``, the ids of ``text`` by the vocabulary file at that
+    path as packed little-endian unsigned 32-bit integers, and ``n_tokens``. Null
+    counts as empty. With ``decoded``, a column of that name holds the text decoded
+    from the ids again. Existing columns of these names are replaced.
+
+    Rows are passed on after about a megabyte of text, which bounds a task's memory."""
+    added = [T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())]
+    added += [T.StructField(decoded, T.StringType())] if decoded else []
+    kept = [field for field in docs.schema if field.name not in {new.name for new in added}]
+
+    def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, table = _vocabulary(vocabulary)
+        for part in parts:
+            for first, texts in text_runs(part.column(part.num_columns - 1).to_pylist()):
+                ids, bounds = table.ids_of(texts)
+                data, ends = ids.astype("<u4").tobytes(), (bounds * 4).tolist()
+                columns = [part.column(i).slice(first, len(texts)) for i in range(len(kept))]
+                columns += [pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary()), pa.array(np.diff(bounds).astype(np.int64))]
+                if decoded:
+                    token = words.text.__getitem__
+                    columns.append(pa.array([_text_of(ids[a:b], token) for a, b in zip(bounds, bounds[1:])], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=[field.name for field in [*kept, *added]])
+
+    text = F.col("text").cast("string").alias("text")
+    numbered = [F.col(f"`{field.name}`").alias(f"kept_{i}") for i, field in enumerate(kept)]
+    return docs.select(*numbered, text).mapInArrow(encode, T.StructType([*kept, *added]))
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens and the
     SHA-256 of its packed ids and of the decoded text."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = tokenized(raw_table(spark, tables_dir, "documents").select("doc_id", "text"), path)
-    return encoded.select("doc_id", "n_tokens", "token_ids", decode(F.col("token_ids"), path).alias("decoded")).select(
+    return tokenized(raw_table(spark, tables_dir, "documents").select("doc_id", "text"), path, decoded="decoded").select(
         "doc_id", "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
