@@ -16,6 +16,7 @@ from larder.operators.fetch import fetch_from_responses
 from larder.operators.html import html_detail, html_links
 from larder.operators.spread import spread_for_python
 from larder.session import checkpoint_root, work_dir
+from larder.sources.file_sink import finish_landings
 from larder.sources.landing import manifest_folder, new_run_folder, write_files, write_manifest
 from larder.sources.raw import raw_table
 from larder.sources.records import read_record_files, records_from_files
@@ -204,7 +205,9 @@ def collect_notices(listing_pages: DataFrame, notice_pages, landing: str, store_
 
 
 def landed_notice_records(spark: SparkSession, landing: str) -> DataFrame:
-    """Records already in a landing folder, for resuming a crawl."""
+    """Records already in a landing folder, for resuming a crawl. What a stopped
+    run had committed but not yet moved there counts as well."""
+    finish_landings(spark, landing)
     files = read_record_files(spark, landing)
     return records_from_files(files)
 

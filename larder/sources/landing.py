@@ -1,15 +1,8 @@
-"""Sinks for landing folders: one file per row, and run manifests.
-
-Files are written by the tasks themselves. Each write goes to a hidden
-temporary name and is renamed into place, so a retried or speculative task
-leaves either the old file or a complete new one, never a partial file.
-Local and mounted folders use the operating system; other URIs (``hdfs://``,
-``s3://`` ...) go through ``pyarrow.fs``.
-"""
+"""Landing folders: one file per row, names that every store takes, and run
+manifests. Folders are paths or addresses (``hdfs://``, ``s3a://`` ...)."""
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 from datetime import datetime, timezone
@@ -17,6 +10,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.sources.file_sink import land_files
+
 BAD_NAMES = ("", ".", "..")
 #: Bytes of a file name that every store takes.
 NAME_BYTES = 255
@@ -36,57 +31,18 @@ def stored_name(name: Column) -> Column:
     return F.when(F.octet_length(name) <= NAME_BYTES, name).otherwise(short)
 
 
-def arrow_uri(folder: str) -> str:
-    """A folder's address as pyarrow writes it: Spark's ``s3a`` and ``s3n`` are its ``s3``."""
-    scheme, separator, rest = folder.partition("://")
-    return f"s3{separator}{rest}" if separator and scheme in ("s3a", "s3n") else folder
-
-
 def literal_path(path: str) -> str:
     """A file's path for Spark's readers, which take some characters for patterns."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
-def _local(folder: str) -> str | None:
-    if folder.startswith("file:"):
-        return folder[len("file:"):]
-    return folder if "://" not in folder else None
-
-
-def _write_partition(folder: str):
-    local = _local(folder)
-
-    def write(rows):
-        fs = None
-        if local is None:
-            from pyarrow import fs as pafs
-            fs, root = pafs.FileSystem.from_uri(arrow_uri(folder))
-            fs.create_dir(root, recursive=True)
-        else:
-            os.makedirs(local, exist_ok=True)
-        for name, payload in rows:
-            data = payload.encode("utf-8") if isinstance(payload, str) else bytes(payload)
-            tmp_name = f".{uuid.uuid4().hex}.tmp"
-            if fs is None:
-                tmp = os.path.join(local, tmp_name)
-                with open(tmp, "wb") as fh:
-                    fh.write(data)
-                os.replace(tmp, os.path.join(local, name))
-            else:
-                tmp = f"{root}/{tmp_name}"
-                with fs.open_output_stream(tmp) as fh:
-                    fh.write(data)
-                fs.move(tmp, f"{root}/{name}")
-
-    return write
-
-
 def write_files(df: DataFrame, folder: str, name: str, payload: str) -> None:
-    """Write each row's ``payload`` (text as UTF-8, or bytes) to
-    ``folder/<name>`` (see ``stored_name`` for very long names), replacing any file of that name. Rows with unsafe
-    names must be filtered out before (see ``is_safe_name``); names must be
-    unique, as the last writer of a name wins."""
-    df.select(stored_name(F.col(name)), F.col(payload)).foreachPartition(_write_partition(folder))
+    """Write each row's ``payload`` (text as UTF-8, or bytes; null is empty) to
+    ``folder/<name>`` (see ``stored_name`` for very long names), replacing any file
+    of that name. All files appear after the last was written, see ``file_sink``.
+    Rows with unsafe names must be filtered out before (see ``is_safe_name``); names
+    must be unique, as the last writer of a name wins."""
+    land_files(df.select(stored_name(F.col(name)).alias("name"), F.col(payload).cast("binary").alias("payload")), folder)
 
 
 def write_manifest(manifest: DataFrame, folder: str) -> str:

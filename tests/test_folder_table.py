@@ -8,7 +8,8 @@ import time
 
 from pyspark.sql import functions as F
 
-from larder.sources.landing import arrow_uri, stored_name, write_files
+from larder.sources.landing import stored_name, write_files
+from larder.sources.stores import arrow_uri
 from larder.streaming import folder_table
 from larder.streaming.folder_table import recall_folder
 
