@@ -40,7 +40,8 @@ def _exact(*parts: np.ndarray) -> np.dtype:
 
 def search_blocks(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query the ids and scores of its ``k`` best vectors, by score and
-    then by id; ``NONE`` where there are fewer. A query skips rows of its own id."""
+    then by id; ``NONE`` where there are fewer. A query skips the row of its own id.
+    Ids are different."""
     kind = _exact(vectors, queries)
     vectors, queries = vectors.astype(kind), queries.astype(kind)
     near = np.argmax((vectors @ vectors[:PIVOTS].T).astype(float), axis=1)
@@ -75,36 +76,46 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     ``vectors`` has ``vec_id`` (long) and ``vector`` (array of long); rows where
     either is null take no part. Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``; equal scores go to the smaller vec_id."""
+    ``vec_id`` and ``score``; equal scores go to the smaller vec_id. A query leaves
+    out its own row only: of rows that repeat an id, each is a candidate, and each
+    that is a query has a ranking of its own."""
     vectors = stored(
-        vectors.filter("vec_id IS NOT NULL AND vector IS NOT NULL").select("vec_id", "vector", is_query.alias("is_query")), "vector_search"
+        vectors.filter("vec_id IS NOT NULL AND vector IS NOT NULL").select(
+            F.monotonically_increasing_id().alias("row"), "vec_id", "vector", is_query.alias("is_query")
+        ),
+        "vector_search",
     )
     rows, asked, width = vectors.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("vector"))).first()
     slices, groups, width = -(-rows // SLICE_ROWS) or 1, -(-asked // QUERY_ROWS) or 1, width or 0
 
     def deal(count: int, seed: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), "vec_id", "vector"), F.lit(count)).cast("int")
+        return F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(count)).cast("int")
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def search(data: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if data.empty or queries.empty:
-            return pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "vec_id", "score")})
-        ids, scores = search_blocks(
-            data["vec_id"].to_numpy(), _matrix(data["vector"], width), queries["vec_id"].to_numpy(), _matrix(queries["vector"], width), k
+            return pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query", "query_id", "vec_id", "score")})
+        # Places in the order of ids stand for the rows, as ids can repeat.
+        data = data.sort_values(["vec_id", "row"])
+        places, scores = search_blocks(
+            np.arange(len(data)), _matrix(data["vector"], width),
+            pd.Index(data["row"]).get_indexer(queries["row"]), _matrix(queries["vector"], width), k,
         )
-        real = ids != NONE
+        real = places != NONE
+        asking = queries[["row", "vec_id"]].to_numpy().repeat(real.sum(axis=1), axis=0)
         return pd.DataFrame({
-            "query_id": np.repeat(queries["vec_id"].to_numpy(), real.sum(axis=1)), "vec_id": ids[real], "score": scores[real].astype(np.int64),
+            "query": asking[:, 0], "query_id": asking[:, 1],
+            "vec_id": data["vec_id"].to_numpy()[places[real]], "score": scores[real].astype(np.int64),
         })
 
-    data = vectors.select("vec_id", "vector", deal(slices, 1).alias("slice"), every(groups).alias("asked"))
-    queries = vectors.filter("is_query").select("vec_id", "vector", deal(groups, 2).alias("asked"), every(slices).alias("slice"))
+    data = vectors.select("row", "vec_id", "vector", deal(slices, 1).alias("slice"), every(groups).alias("asked"))
+    queries = vectors.filter("is_query").select("row", "vec_id", "vector", deal(groups, 2).alias("asked"), every(slices).alias("slice"))
     found = data.groupBy("slice", "asked").cogroup(queries.groupBy("slice", "asked")).applyInPandas(
-        search, "query_id long, vec_id long, score long"
+        search, "query long, query_id long, vec_id long, score long"
     )
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    by_score = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

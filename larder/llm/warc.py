@@ -19,7 +19,6 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
@@ -37,6 +36,7 @@ from pyspark.sql.types import StructType
 
 from larder.session import work_dir
 from larder.sources.raw import raw_table
+from larder.sources.stores import open_store
 
 MIN_REVISIT_BYTES = 1000
 INDEX = "_archives"
@@ -44,27 +44,24 @@ INDEX = "_archives"
 HEADERS = {
     "record_type": ("WARC-Type", False), "record_id": ("WARC-Record-ID", False), "target_uri": ("WARC-Target-URI", False),
     "payload_digest": ("WARC-Payload-Digest", False), "refers_to": ("WARC-Refers-To", False),
-    "payload_bytes": ("X-Payload-Length", True),
+    "date": ("WARC-Date", False), "payload_bytes": ("X-Payload-Length", True),
 }
 SCHEMA = (
     "record_type string, record_id string, target_uri string, payload_digest string, refers_to string, "
-    "payload_bytes long, payload binary"
+    "date string, payload_bytes long, payload binary"
 )
+#: What a revisit record must say of itself: its payload is that of another record.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
-def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path there."""
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
-
-
 def record_bytes(row: dict) -> bytes:
     """One record, compressed by itself, so that archives can be cut between
     records. Control characters in header values become spaces."""
     body = HTTP + bytes(row["payload"]) if row["payload"] is not None else HTTP
-    lines = ["WARC/1.1", "WARC-Date: 1970-01-01T00:00:00Z", "Content-Type: application/http; msgtype=response"]
+    lines = ["WARC/1.1", "Content-Type: application/http; msgtype=response"]
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {REVISIT_PROFILE}")
     for column, (header, _) in HEADERS.items():
         if row[column] is not None:
             lines.append(f"{header}: " + "".join(c if c.isprintable() else " " for c in str(row[column])))
@@ -204,12 +201,19 @@ class WarcSource(DataSource):
         return WarcWriter(self.options["path"])
 
 
-def archive_records(pages: DataFrame, page_id: Column, url: Column, payload: Column, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
+def archive_records(
+    pages: DataFrame, page_id: Column, url: Column, payload: Column, min_bytes: int = MIN_REVISIT_BYTES, fetched_at: Column | None = None
+) -> DataFrame:
     """One archive record per page. Of equal payloads of ``min_bytes`` or more,
     that of the largest page_id is stored and the others revisit it. Rows that
-    repeat the largest page_id are stored too. Null payloads are empty."""
+    repeat the largest page_id are stored too. Null payloads are empty. Records
+    carry the time of the fetch, or that of this run where it is null or not given."""
+    date = F.current_timestamp() if fetched_at is None else F.coalesce(fetched_at, F.current_timestamp())
     body = F.coalesce(payload.cast("binary"), F.lit(b""))
-    records = pages.select(page_id.cast("string").alias("id"), page_id.alias("page"), url.alias("target_uri"), body.alias("payload")).withColumns(
+    date = F.date_format(F.to_utc_timestamp(date, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    records = pages.select(
+        page_id.cast("string").alias("id"), page_id.alias("page"), url.alias("target_uri"), date.alias("date"), body.alias("payload")
+    ).withColumns(
         {"payload_digest": F.sha1("payload"), "payload_bytes": F.octet_length("payload").cast("long")}
     )
     keepers = records.filter(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(
@@ -220,7 +224,7 @@ def archive_records(pages: DataFrame, page_id: Column, url: Column, payload: Col
     return records.join(keepers, "payload_digest", "left").select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"), urn(F.col("id")).alias("record_id"), "target_uri",
         F.concat(F.lit("sha1:"), F.col("payload_digest")).alias("payload_digest"),
-        F.when(revisit, urn(F.col("keeper"))).alias("refers_to"), "payload_bytes",
+        F.when(revisit, urn(F.col("keeper"))).alias("refers_to"), "date", "payload_bytes",
         F.when(~revisit, F.col("payload")).alias("payload"),
     )
 

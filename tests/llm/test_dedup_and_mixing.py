@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from larder.llm import mixing
 from larder.llm.components import connected_components
 from larder.llm.exact_dedup import copy_groups, drop_copies
 from larder.llm.mixing import cycled_weights, mix, mixed_documents, source_targets
@@ -98,6 +99,25 @@ def test_mix_comes_near_its_targets_and_agrees_with_itself(spark):
     assert mixed_documents(docs, weights).count() == sum(r.copies for r in first)
 
 
+def test_mix_takes_whole_epochs_and_then_the_first_draws(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BIN_ROWS", 20)
+    docs = documents(spark, [(i, " ".join(words(i, i % 11)), "ab"[i % 5 == 0]) for i in range(400)])
+    text = F.col("doc.text")
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(0), F.col("doc.doc_id"), text), 11) + 0.5) / float(2**53)
+    rows = keyed_rows(docs, "test")
+    draws = rows.select("doc.doc_id", "doc.source", (-F.log(uniform) / mixing.mean_length_quality(text, mixing.word_count(text))).alias("draw"))
+    found = mix(rows, cycled_weights(docs, (1, 2)), F.col("doc.doc_id"), F.col("doc.source"), text)
+    taken = {r.doc_id: r for r in found.collect()}
+    order, start = sorted(draws.collect(), key=lambda r: r.draw), {"a": 0, "b": 0}
+    for row in order:
+        got = taken[row.doc_id]
+        epochs = got.target // got.source_size
+        more = start[row.source] + got.size / 2 <= got.target - epochs * got.source_size
+        assert got.copies == (epochs + more if got.size else 0)
+        start[row.source] += got.size
+    assert len(taken) == 400 and start == {s: sum(r.size for r in taken.values() if r.source_size == start[s]) for s in start}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_copies(empty).count() == drop_near_copies(empty).count() == 0
