@@ -36,6 +36,9 @@ _TOKEN = re.compile(rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[0-9A-Fa-f\s]*
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"(": b"(", b")": b")", b"\\": b"\\"}
 _LINE_BREAKS = {b"T*", b"'", b'"', b"Td", b"TD", b"Tm", b"ET"}
 
+#: Fonts whose strings are numbers of glyphs, not characters.
+_GLYPH_FONT = re.compile(rb"/Subtype\s*/Type0\b|/Encoding\s*/Identity-[HV]\b")
+
 
 class PdfError(ValueError):
     """The file cannot be read as a text PDF."""
@@ -143,6 +146,8 @@ def _text(content: bytes) -> str:
 def extract_pages(data: bytes) -> list[str]:
     """Text of every page of a PDF, in page order; raises ``PdfError``."""
     objs = _objects(data)
+    if any(_GLYPH_FONT.search(body.partition(b"stream")[0]) for body in objs.values()):
+        raise PdfError("text in glyph codes")
     texts = []
     for pid in _page_ids(objs):
         contents = _dict_value(objs[pid], b"Contents")

@@ -15,6 +15,8 @@ from larder.functions.text import (
     title_company,
     title_product,
 )
+from larder.operators.long_series import over_row_ranges
+from larder.operators.windows import series_order
 from larder.sources.raw import raw_table
 from larder.sources.records import RECORD_FIELDS, is_record_name, parse_record, records_from_files
 from larder.sources.tables import TableStore
@@ -129,6 +131,25 @@ def recall_company_counts(recalls: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "company", "notices", "first_date", "last_date")
 
 
+def recall_company_pace(recalls: DataFrame) -> DataFrame:
+    """How fast a company's recalls follow each other: per dated notice the days since
+    the company's notice before it, and the days its last five notices took (null
+    for its first four). Notices of one day count in the order of their urls. A few
+    companies have a large share of all notices, so their series are cut by month."""
+    dated = recalls.filter((F.col("company") != "") & F.col("recall_date").isNotNull()).select("company", "source_url", "recall_date")
+    order = [F.col("recall_date"), F.col("source_url")]
+
+    def add(rows: DataFrame, keys: list[str]) -> DataFrame:
+        earlier = lambda n: F.lag("recall_date", n).over(series_order(keys, order))
+        return rows.withColumns({
+            "previous_date": earlier(1),
+            "days_since_previous": F.datediff("recall_date", earlier(1)),
+            "days_for_last_five": F.datediff("recall_date", earlier(4)),
+        })
+
+    return over_row_ranges(dated, ["company"], order, F.trunc("recall_date", "month"), 4, add)
+
+
 def recall_landing_lag(facts: DataFrame) -> DataFrame:
     """How long after publication notices land: per publication month, the
     notices with a date and the fewest, mean and most days from the
@@ -271,6 +292,10 @@ def recall_company_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return recall_company_counts(latest_recalls_from_tables(spark, tables_dir))
 
 
+def recall_company_pace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recall_company_pace(latest_recalls_from_tables(spark, tables_dir))
+
+
 def recall_landing_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recall_landing_lag(latest_recalls_from_tables(spark, tables_dir))
 

@@ -75,6 +75,14 @@ counts AS (
 SELECT CAST(row_number() OVER (ORDER BY notices DESC, company ASC) AS INTEGER) AS rank, company, notices, first_date, last_date
 FROM counts ORDER BY rank LIMIT 20"""
 
+RECALL_COMPANY_PACE_SQL = f"""
+WITH {RECALL_BRONZE_CTE}, {LATEST_CTE}, {food_recalls_cte('latest')}
+SELECT company, source_url, recall_date, lag(recall_date) OVER series AS previous_date,
+       recall_date - lag(recall_date) OVER series AS days_since_previous,
+       recall_date - lag(recall_date, 4) OVER series AS days_for_last_five
+FROM food_recalls WHERE company <> '' AND recall_date IS NOT NULL
+WINDOW series AS (PARTITION BY company ORDER BY recall_date, source_url)"""
+
 RECALL_HAZARD_EXTRACT_SQL = f"""
 WITH {RECALL_BRONZE_CTE}, {food_recalls_cte('recall_bronze')}
 SELECT source_url, recall_title,

@@ -7,7 +7,7 @@ import zlib
 
 import pytest
 
-from larder.operators.pdf import extract_pages
+from larder.operators.pdf import PdfError, extract_pages
 from larder.plans import reports
 
 
@@ -82,6 +82,13 @@ def ansi_mode(spark, request):
     spark.conf.set("spark.sql.ansi.enabled", previous)
 
 
+def test_text_in_glyph_codes_is_refused():
+    plain = make_pdf(["/Subtype /Type0 is text here"])
+    assert extract_pages(plain) == ["/Subtype /Type0 is text here"]
+    with pytest.raises(PdfError, match="glyph codes"):
+        extract_pages(plain.replace(b"/Subtype /Type1", b"/Subtype /Type0"))
+
+
 def test_binary_folder_scan_round_trip(spark, tmp_path):
     from larder.sources.binary import read_binary_files
     from larder.sources.landing import write_files

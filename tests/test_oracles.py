@@ -80,6 +80,7 @@ CASES = {
     "recalls_by_month": (recalls.recalls_by_month_job, recalls_sql.RECALLS_BY_MONTH_SQL),
     "recall_state_tags": (recalls.recall_state_tags_job, recalls_sql.RECALL_STATE_TAGS_SQL),
     "recalls_by_state_month": (recalls.recalls_by_state_month_job, recalls_sql.RECALLS_BY_STATE_MONTH_SQL),
+    "recall_company_pace": (recalls.recall_company_pace_job, recalls_sql.RECALL_COMPANY_PACE_SQL),
     "recall_company_counts": (recalls.recall_company_counts_job, recalls_sql.RECALL_COMPANY_COUNTS_SQL),
     "recall_hazard_extract": (recalls.recall_hazard_extract_job, recalls_sql.RECALL_HAZARD_EXTRACT_SQL),
     "recall_title_split_audit": (recalls.recall_title_split_audit_job, recalls_sql.RECALL_TITLE_SPLIT_AUDIT_SQL),
