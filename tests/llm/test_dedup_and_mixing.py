@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from larder.llm.exact_dedup import copy_groups, drop_copies
 from larder.llm.mixing import cycled_weights, mix, mixed_documents, source_targets
 from larder.llm.shingle_join import MARGIN, drop_near_copies, near_copy_groups, parity_sketches
 from larder.llm.shingles import shingle_sets
-from larder.llm.storage import ASCII_UPPER, keyed_rows, lower_ascii
+from larder.llm.storage import ASCII_UPPER, keyed_rows, lower_ascii, stored
 from tests.llm.rows import ODD, SCHEMA, documents, words
 
 
@@ -133,3 +134,18 @@ def test_sketches_never_differ_more_than_their_sets():
         for j, other in enumerate(sets):
             differ = int(np.bitwise_count(bits[i] ^ bits[j]).sum())
             assert differ <= len(one ^ other) and (differ - len(one ^ other)) % 2 == 0
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    assert stored(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "test").count() == 10
+    for _ in range(50):  # removed in the background
+        left = {name for name in shuffled() - before if name.endswith(".data")}
+        if len(left) <= 1:  # that of the count itself
+            break
+        time.sleep(0.1)
+    assert len(left) <= 1
