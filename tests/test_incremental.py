@@ -163,3 +163,18 @@ def test_incremental_jobs_start_empty(spark, tmp_path):
     assert bronze.count() == 0 and bronze.columns == recalls.BRONZE_COLUMNS
     weekly = weekly_recall_counts(spark, str(tmp_path / "landing"), str(tmp_path / "w"), str(tmp_path / "wc"))
     assert weekly.count() == 0
+
+
+def _many_files(folder, name, number):
+    os.makedirs(folder)
+    for i in range(number):
+        with open(f"{folder}/{name.format(i)}", "w") as fh:
+            fh.write(f'{{"url": "https://example.org/{i}", "title": "notice {i}"}}')
+
+
+def test_many_small_files_go_in_together(spark, tmp_path):
+    """The rule table has a row for each batch."""
+    notices = str(tmp_path / "notices")
+    _many_files(notices, "n{}.json", 120)
+    assert ingest_recall_files(spark, notices, str(tmp_path / "a"), str(tmp_path / "ca")).count() == 120
+    assert [r.rows for r in spark.read.parquet(str(tmp_path / "a_rules")).collect()] == [120]
