@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from larder.functions.periods import utc_instant
 from larder.plans import recalls, reports, retail
 from larder.streaming.files import ingest_recall_files, ingest_report_files, weekly_recall_counts
+from larder.session import settings
 from larder.streaming.merge import ReleaseMerge
 from larder.streaming.refresh import SummaryStore
 from tests.compare import assert_same_rows, rows_of_spark
@@ -178,3 +179,11 @@ def test_many_small_files_go_in_together(spark, tmp_path):
     _many_files(notices, "n{}.json", 120)
     assert ingest_recall_files(spark, notices, str(tmp_path / "a"), str(tmp_path / "ca")).count() == 120
     assert [r.rows for r in spark.read.parquet(str(tmp_path / "a_rules")).collect()] == [120]
+
+
+def test_weekly_counts_keep_a_small_state(spark, tmp_path):
+    _many_files(str(tmp_path / "notices"), "n{}.json", 3)
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        weekly_recall_counts(spark, str(tmp_path / "notices"), str(tmp_path / "w"), str(tmp_path / "c"))
+    parts = [p for p in os.listdir(tmp_path / "c" / "state" / "0") if p.isdigit()]
+    assert len(parts) == 8
