@@ -175,10 +175,13 @@ def _many_files(folder, name, number):
 
 def test_many_small_files_go_in_together(spark, tmp_path):
     """The rule table has a row for each batch."""
-    notices = str(tmp_path / "notices")
+    notices, reports_dir = str(tmp_path / "notices"), str(tmp_path / "reports")
     _many_files(notices, "n{}.json", 120)
+    _many_files(reports_dir, "r{}.pdf", 30)
     assert ingest_recall_files(spark, notices, str(tmp_path / "a"), str(tmp_path / "ca")).count() == 120
     assert [r.rows for r in spark.read.parquet(str(tmp_path / "a_rules")).collect()] == [120]
+    assert ingest_report_files(spark, reports_dir, str(tmp_path / "b"), str(tmp_path / "cb")).count() == 30
+    assert [r.rows for r in spark.read.parquet(str(tmp_path / "b_rules")).collect()] == [30]
 
 
 def test_weekly_counts_keep_a_small_state(spark, tmp_path):
