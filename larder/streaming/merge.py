@@ -1,7 +1,9 @@
 """Release-by-release upsert of landed observation lines into a table of
 current values, resumable after a stop.
 
-Releases (source files) are applied in landing order, a set number at a time.
+Releases (source files) are applied in landing order. Each batch takes as many as
+are merged already, so the table doubles and is rewritten a few times only, however
+many releases there are.
 Pending lines are written once, by batch, and each batch reads only its own
 folder. The current-values table has a part for each year of the periods. A
 batch writes new parts for the years it touches and publishes them as one new
@@ -73,14 +75,17 @@ class ReleaseMerge:
         self.table.publish(self.table.write(merged, year))
 
     def run(self, lines: DataFrame, releases_per_batch: int = RELEASES_PER_BATCH, max_batches: int | None = None) -> int:
-        """Apply the releases not yet merged, oldest first, ``releases_per_batch``
-        at a time; stop after ``max_batches`` batches when given. Returns the
-        batches applied."""
+        """Apply the releases not yet merged, oldest first, each batch as many as
+        are merged already and at least ``releases_per_batch``; stop after
+        ``max_batches`` batches when given. Returns the batches applied."""
+        first = max(releases_per_batch, self.applied().distinct().count())
         oldest_first = Window.orderBy("first_landed", "source_file")  # one row per release
         pending = (
             lines.groupBy("source_file").agg(F.min("landed_at").alias("first_landed"))
             .join(self.applied(), "source_file", "left_anti")
-            .select("source_file", F.floor((F.row_number().over(oldest_first) - 1) / releases_per_batch).cast("int").alias("batch"))
+            .withColumn("before", F.floor((F.row_number().over(oldest_first) - 1) / first))
+            # Batches of 1, 2, 4 ... times the first: the number of binary digits tells which.
+            .select("source_file", (F.length(F.bin(F.col("before") + 1)) - 1).alias("batch"))
         )
         if max_batches is not None:
             pending = pending.filter(F.col("batch") < max_batches)

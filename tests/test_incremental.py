@@ -190,3 +190,15 @@ def test_weekly_counts_keep_a_small_state(spark, tmp_path):
         weekly_recall_counts(spark, str(tmp_path / "notices"), str(tmp_path / "w"), str(tmp_path / "c"))
     parts = [p for p in os.listdir(tmp_path / "c" / "state" / "0") if p.isdigit()]
     assert len(parts) == 8
+
+
+def test_merge_batches_grow_with_the_table(spark, tmp_path):
+    rows = [("M", str(i), f"2020-{i + 1:02d}", "1", None, f"r{i}", i) for i in range(10)]
+    lines = spark.createDataFrame(rows, "MEASURE string, REGION string, TIME_PERIOD string, OBS_VALUE string, OBS_STATUS string, source_file string, at long")
+    lines = lines.withColumn("landed_at", F.timestamp_seconds("at")).drop("at")
+    keys = ["MEASURE", "REGION", "TIME_PERIOD"]
+    merge = ReleaseMerge(spark, str(tmp_path / "m"), keys)
+    assert merge.run(lines, releases_per_batch=1, max_batches=2) == 2
+    assert merge.applied().distinct().count() == 3
+    assert ReleaseMerge(spark, merge.folder, keys).run(lines, releases_per_batch=1) == 2
+    assert merge.current().count() == 10
