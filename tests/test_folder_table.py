@@ -50,6 +50,23 @@ def test_only_new_and_changed_files_are_read(spark, tmp_path, monkeypatch):
     assert _titles(again) == {"u0": "new", "u3": "old", "u4": "old", "u9": "mended", "u10": "added"}
 
 
+def test_a_task_takes_many_small_files(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(400):
+        _land(landing, f"n{i}.json", url=f"u{i}")
+    tasks, files = [], folder_table.FolderTable._files
+
+    def counted(self, *paths):
+        found = files(self, *paths)
+        tasks.append(found.rdd.getNumPartitions())
+        return found
+
+    monkeypatch.setattr(folder_table.FolderTable, "_files", counted)
+    assert recall_folder(spark, str(landing), str(tmp_path / "bronze")).refresh() == (400, 0)
+    assert len(tasks) == 2 and max(tasks) <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_a_file_changed_during_a_refresh_is_read_again(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
