@@ -15,7 +15,7 @@ from larder.functions.text import is_landable_slug, resolve_href, url_slug
 from larder.operators.fetch import fetch_from_responses
 from larder.operators.html import html_detail, html_links
 from larder.operators.spread import spread_for_python
-from larder.session import checkpoint_root, work_dir
+from larder.session import SMALL_FILES, checkpoint_root, settings, work_dir
 from larder.sources.file_sink import finish_landings
 from larder.sources.landing import manifest_folder, new_run_folder, write_files, write_manifest
 from larder.sources.raw import raw_table
@@ -102,15 +102,25 @@ def listing_cutoff(listing_pages: DataFrame, links: DataFrame, page_size: int =
 def notice_detail_extract(notice_pages: DataFrame) -> DataFrame:
     """Main text and publication date of every notice page fetched with
     status 200 and html."""
-    ok = spread_for_python(notice_pages.filter(_ok_page(F.col("status"), F.col("html"))))
-    return ok.select("url", html_detail(F.col("html")).alias("d")).select("url", "d.full_text", "d.publication_date")
+    return _details(spread_for_python(notice_pages.filter(_ok_page(F.col("status"), F.col("html")))))
 
 
-def crawl_records(cutoff_links: DataFrame, notice_pages: DataFrame) -> DataFrame:
+def _details(ok_pages: DataFrame) -> DataFrame:
+    return ok_pages.select("url", html_detail(F.col("html")).alias("d")).select("url", "d.full_text", "d.publication_date")
+
+
+def crawl_records(cutoff_links: DataFrame, notice_pages: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """One record per kept listing link (a url on two pages gives two),
     answered from the fetched notice pages. A failed fetch gives empty text,
-    no date, ``failed`` and an error text."""
-    details = notice_detail_extract(notice_pages)
+    no date, ``failed`` and an error text. Pages whose ``url`` is in ``landed``
+    are left out."""
+    if landed is None:
+        details = notice_detail_extract(notice_pages)
+    else:
+        # Spread as they are read: to count the partitions of a join would run it.
+        ok = spread_for_python(notice_pages.filter(_ok_page(F.col("status"), F.col("html"))))
+        details = _details(ok.join(landed, "url", "left_anti"))
+        notice_pages = notice_pages.join(landed, "url", "left_anti")
     # Only the status and whether a page arrived cross the join; the page
     # itself is parsed where it is read and only its text is joined.
     responses = notice_pages.select("url", "status", F.when(F.col("html").isNotNull(), F.lit(b"")).alias("arrived"))
@@ -178,11 +188,18 @@ def collect_notices(listing_pages: DataFrame, notice_pages, landing: str, store_
     # Parsed once: the links feed both the page counts and the kept rows.
     parsed = listing_links(listing_pages).checkpoint()
     links, sites = listing_cutoff(listing_pages, parsed, page_size, max_pages)
+    run = new_run_folder(store_dir)
     if previous is not None:
         done = previous.filter(F.col("error").isNull()).select("url", "title", "full_text", "publication_date").dropDuplicates(["url"])
+        # Stored, as it is used several times and each would read all landed files.
+        with settings(spark, SMALL_FILES):
+            done.write.parquet(f"{run}/done")
+        done = spark.read.parquet(f"{run}/done")
         todo = links.join(done.select("url"), "url", "left_anti")
-        todo_pages = notice_pages(todo) if callable(notice_pages) else notice_pages.join(done.select("url"), "url", "left_anti")
-        fresh = crawl_records(links, todo_pages)
+        if callable(notice_pages):
+            fresh = crawl_records(links, notice_pages(todo))
+        else:
+            fresh = crawl_records(links, notice_pages, landed=done.select("url"))
         reused = links.join(done.withColumnRenamed("title", "landed_title"), "url").select(
             *LINK_COLUMNS, "full_text", "publication_date", F.lit(False).alias("failed"), F.lit(None).cast("string").alias("error")
         )
@@ -190,7 +207,6 @@ def collect_notices(listing_pages: DataFrame, notice_pages, landing: str, store_
         records = fresh.select(*reused.columns).unionByName(reused)
     else:
         records = crawl_records(links, notice_pages(links) if callable(notice_pages) else notice_pages)
-    run = new_run_folder(store_dir)
     records.write.parquet(f"{run}/records")
     sites.write.parquet(f"{run}/sites")
     records = spark.read.parquet(f"{run}/records")
