@@ -69,3 +69,14 @@ def test_files_of_tasks_that_did_not_succeed_are_left_out(spark, tmp_path):
     writer.commit([kept, None, writer.write(iter([]))])
     assert file_sink.finish_landings(spark, str(tmp_path / "landing")) == 1
     assert _files(tmp_path / "landing") == {"a": "kept"}
+
+
+def test_a_task_spreads_its_files_over_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sink, "FOLDER_FILES", 2)
+    run = tmp_path / "landing_staging" / "run-1"
+    writer = file_sink.StagedFiles(str(run))
+    staged = writer.write(iter([(name, name.encode()) for name in "abcde"]))
+    assert sorted(len(list(part.iterdir())) for part in (run / staged.folder).iterdir()) == [1, 2, 2]
+    writer.commit([staged])
+    assert file_sink.finish_landings(spark, str(tmp_path / "landing")) == 1
+    assert _files(tmp_path / "landing") == {name: name for name in "abcde"}
